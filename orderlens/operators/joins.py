@@ -1,0 +1,18 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at or below this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a per-file or per-key dimension for broadcast when its row count is
+    proven small; otherwise leave the choice to Spark (sort-merge join with
+    adaptive skew splitting). Counting runs a job, so use this only on
+    dimension tables, never on order rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
