@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import col_of, strip
+from orderlens.functions.text import WHITESPACE_CLASS, col_of, strip
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -29,10 +29,18 @@ MONTH_FIRST_DATETIME = (
 )
 
 
+# A whole cell holding one decimal number, surrounded by optional whitespace;
+# group 1 is the number. Matching and stripping in one pattern keeps the
+# generated code per column small.
+_AMOUNT_CELL = rf"^{WHITESPACE_CLASS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITESPACE_CLASS}*\z"
+# Month-first date part, reordered to year-month-day for the cast.
+_MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+
+
 def amount_or_null(c: str | Column) -> Column:
     """The finite double a cell holds, or NULL when it is no decimal number."""
-    s = strip(c)
-    v = F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
+    number = F.regexp_extract(col_of(c), _AMOUNT_CELL, 1)
+    v = F.when(number != "", number.cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
@@ -47,36 +55,18 @@ def amount_is_bad(c: str | Column) -> Column:
     return (s != "") & amount_or_null(c).isNull()
 
 
-def _iso_text(parts: list[Column], month_first: bool) -> Column:
-    if month_first:
-        month, day, year, hour, minute, second = parts
-        frac = F.lit("")
-    else:
-        year, month, day, hour, minute, second, frac = parts
-    def pad(x: Column, default: str) -> Column:
-        return F.lpad(F.when(x != "", x).otherwise(F.lit(default)), 2, "0")
-    text = F.concat(
-        year, F.lit("-"), pad(month, "01"), F.lit("-"), pad(day, "01"), F.lit(" "),
-        pad(hour, "00"), F.lit(":"), pad(minute, "00"), F.lit(":"), pad(second, "00"),
-    )
-    return F.when(frac != "", F.concat(text, F.lit("."), frac)).otherwise(text)
-
-
 def parse_timestamp(c: str | Column) -> Column:
     """Timestamp text to TIMESTAMP_NTZ, or NULL.
 
-    Accepts ISO dates with an optional time and month-first dates with an
-    optional time; impossible calendar dates and times give NULL. The parse
-    of a value never depends on other rows.
+    The stripped text must match one of the accepted shapes exactly (ISO date
+    with optional time, or month-first date with optional time); the cast
+    then rejects impossible calendar dates and times. The parse of a value
+    never depends on other rows.
     """
     s = strip(col_of(c))
-    iso = [F.regexp_extract(s, ISO_DATETIME, i) for i in range(1, 8)]
-    mdy = [F.regexp_extract(s, MONTH_FIRST_DATETIME, i) for i in range(1, 7)]
-    text = (
-        F.when(s.rlike(ISO_DATETIME), _iso_text(iso, month_first=False))
-        .when(s.rlike(MONTH_FIRST_DATETIME), _iso_text(mdy, month_first=True))
-    )
-    return text.try_cast("timestamp_ntz")
+    iso = F.when(s.rlike(ISO_DATETIME), s)
+    month_first = F.when(s.rlike(MONTH_FIRST_DATETIME), F.regexp_replace(s, _MONTH_FIRST_DATE, "$3-$1-$2"))
+    return F.coalesce(iso, month_first).try_cast("timestamp_ntz")
 
 
 def timestamp_is_bad(c: str | Column) -> Column:
