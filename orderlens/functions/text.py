@@ -32,8 +32,8 @@ def strip(c: str | Column) -> Column:
 
 def has_text(c: str | Column) -> Column:
     """True when the cell is not NULL and its stripped text is neither empty
-    nor exactly 'nan' in lower case. Never NULL."""
-    s = F.lower(strip(c))
+    nor exactly 'nan' ('NaN' is text). Never NULL."""
+    s = strip(c)
     return F.coalesce(~s.isin("", "nan"), F.lit(False))
 
 
