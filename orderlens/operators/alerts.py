@@ -105,13 +105,18 @@ def best_margin_segment(segments: DataFrame) -> DataFrame:
 
 
 def all_alerts(orders: DataFrame) -> DataFrame:
-    """Every alert over one order table, one row per rule that has a source."""
+    """Every alert over one order table, one row per rule that has a source.
+
+    The logistics and risk alerts read one shared global aggregate, so the
+    feed costs four aggregations of the rows, not five.
+    """
+    headline = m.headline_aggregate(orders)
     parts = [
         concentration_alert(m.customer_concentration(orders)).select(*ALERT_COLUMNS),
         retention_alert(m.retention_summary(orders)),
         vendor_margin_alert(m.vendor_performance(orders)),
-        logistics_alert(m.logistics_metrics(orders)),
-        operational_alerts(m.operational_risk(orders)),
+        logistics_alert(headline.select(*m._logistics_columns())),
+        operational_alerts(headline.select(*m._risk_columns())),
     ]
     out = parts[0]
     for p in parts[1:]:
