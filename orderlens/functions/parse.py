@@ -32,7 +32,9 @@ MONTH_FIRST_DATETIME = (
 # A whole cell holding one decimal number, surrounded by optional whitespace;
 # group 1 is the number. Matching and stripping in one pattern keeps the
 # generated code per column small.
-_AMOUNT_CELL = rf"^{WHITESPACE_CLASS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITESPACE_CLASS}*\z"
+# Possessive quantifiers never backtrack, so a long junk cell fails in one pass.
+_AMOUNT_CELL = (rf"^{WHITESPACE_CLASS}*+([+-]?+(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?)"
+                rf"{WHITESPACE_CLASS}*+\z")
 # Month-first date part, reordered to year-month-day for the cast.
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
