@@ -11,5 +11,11 @@ def reference_sql(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-NAMES = ("overall_metrics", "vendor_performance", "logistics_metrics", "operational_risk",
-         "customer_concentration", "late_flag")
+NAMES = (
+    "overall_metrics", "vendor_performance", "logistics_metrics", "operational_risk", "customer_concentration",
+    "late_flag", "coerce_numerics", "resolve_measures", "refund_flag", "order_size_band", "customer_order_profile",
+    "repeat_behavior", "retention_summary", "order_size_segments", "low_margin_vendors",
+    "logistics_metrics_by_vendor", "logistics_cost_variance", "refund_by_type", "late_reason_breakdown",
+    "metrics_by_file", "churn_signal_customers", "double_landed_rows", "customer_key_conflicts",
+    "vendor_name_variants", "top_late_deliveries", "approx_top_customers",
+)
