@@ -115,8 +115,8 @@ def all_alerts(orders: DataFrame) -> DataFrame:
         concentration_alert(m.customer_concentration(orders)).select(*ALERT_COLUMNS),
         retention_alert(m.retention_summary(orders)),
         vendor_margin_alert(m.vendor_performance(orders)),
-        logistics_alert(headline.select(*m._logistics_columns())),
-        operational_alerts(headline.select(*m._risk_columns())),
+        logistics_alert(headline.select(*m.logistics_columns())),
+        operational_alerts(headline.select(*m.risk_columns())),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -133,7 +133,7 @@ def outlook_from(headline: DataFrame, concentration: DataFrame) -> DataFrame:
     conc = concentration.agg(F.coalesce(F.max((F.col("share") > CONCENTRATION_SHARE).cast("int")),
                                         F.lit(0)).alias("conc"))
     figures = headline.select(
-        *[c for c in m._logistics_columns()], *m._risk_columns(), F.col("sum_revenue").alias("total_revenue"))
+        *[c for c in m.logistics_columns()], *m.risk_columns(), F.col("sum_revenue").alias("total_revenue"))
     flags = figures.crossJoin(F.broadcast(conc)).select(
         (F.col("conc") == 1).alias("concentration_risk"),
         (F.col("refund_rate") > REFUND_WARNING).alias("refund_risk"),

@@ -62,7 +62,7 @@ def headline_aggregate(df: DataFrame) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _overall_columns() -> list[Column]:
+def overall_columns() -> list[Column]:
     return [
         F.col("sum_revenue").alias("total_revenue"),
         safe_div("sum_revenue", F.greatest(F.col("order_count"), F.lit(1))).alias("avg_order"),
@@ -79,7 +79,7 @@ def _overall_columns() -> list[Column]:
 def overall_metrics(df: DataFrame) -> DataFrame:
     """Headline revenue, margin, order, customer and vendor figures (one row)."""
     o.require_customer_key(df)
-    return headline_aggregate(df).select(*_overall_columns())
+    return headline_aggregate(df).select(*overall_columns())
 
 
 def overall_metrics_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -94,10 +94,10 @@ def overall_metrics_by(df: DataFrame, *keys: str) -> DataFrame:
         count_distinct_text(customer).alias("customer_count"),
         count_distinct_text(_vendor(df)).alias("vendor_count"),
     )
-    return grouped.select(*keys, *_overall_columns())
+    return grouped.select(*keys, *overall_columns())
 
 
-def _logistics_columns() -> list[Column]:
+def logistics_columns() -> list[Column]:
     def total(cols):
         return sum((F.col(f"sum_{c}") for c in cols[1:]), F.col(f"sum_{cols[0]}"))
     inflow = total(schema.LOGISTICS_INFLOW)
@@ -124,17 +124,17 @@ def logistics_metrics(df: DataFrame) -> DataFrame:
     Planned and actual logistics cost are both subtracted, as the dashboard
     does; absent columns count as 0.
     """
-    return df.agg(*_ledger_sums(df)).select(*_logistics_columns())
+    return df.agg(*_ledger_sums(df)).select(*logistics_columns())
 
 
 def logistics_metrics_by(df: DataFrame, *keys: str, with_rows: bool = False) -> DataFrame:
     """The four logistics figures per group."""
     extra = [F.count(F.lit(1)).alias("rows")] if with_rows else []
     grouped = df.groupBy(*keys).agg(*extra, *_ledger_sums(df))
-    return grouped.select(*keys, *(["rows"] if with_rows else []), *_logistics_columns())
+    return grouped.select(*keys, *(["rows"] if with_rows else []), *logistics_columns())
 
 
-def _risk_columns() -> list[Column]:
+def risk_columns() -> list[Column]:
     denom = F.greatest(F.col("order_count"), F.lit(1))
     late_rate = F.col("late_rows") / denom
     return [
@@ -152,7 +152,7 @@ def operational_risk(df: DataFrame) -> DataFrame:
         count_rows_where(o.late_flag(df)).alias("late_rows"),
         _distinct_orders(df).alias("order_count"),
     )
-    return h.select(*_risk_columns())
+    return h.select(*risk_columns())
 
 
 def operational_risk_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -161,10 +161,10 @@ def operational_risk_by(df: DataFrame, *keys: str) -> DataFrame:
         count_rows_where(o.late_flag(df)).alias("late_rows"),
         _distinct_orders(df).alias("order_count"),
     )
-    return h.select(*keys, *_risk_columns())
+    return h.select(*keys, *risk_columns())
 
 
-def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+def ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """Top n rows by `order`, with a 1-based rank. The ordered limit runs as a
     per-partition top-n followed by a merge of n rows per partition."""
     top = df.orderBy(*order).limit(n)
@@ -187,7 +187,7 @@ def customer_concentration(df: DataFrame, top_n: int = TOP_N) -> DataFrame:
     name = "customer" if "customer" in df.columns else o.require_customer_key(df)
     per = df.groupBy(F.col(name).alias("customer")).agg(money_sum(rev).alias("revenue"))
     total = df.agg(money_sum(rev).alias("all_revenue"))
-    top = _ranked(per, [F.desc("revenue"), F.asc_nulls_last("customer")], top_n)
+    top = ranked(per, [F.desc("revenue"), F.asc_nulls_last("customer")], top_n)
     return (top.crossJoin(F.broadcast(total))
             .select("customer", "revenue", safe_div("revenue", "all_revenue").alias("share"),
                     F.col("rank").cast("int").alias("rank")))
@@ -260,7 +260,7 @@ def vendor_totals(df: DataFrame) -> DataFrame:
 def vendor_performance(df: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """The top vendors by revenue, then orders; ties by name, NULL last."""
     order = [F.desc("revenue"), F.desc("orders"), F.asc_nulls_last("vendor")]
-    top = _ranked(vendor_totals(df), order, top_n)
+    top = ranked(vendor_totals(df), order, top_n)
     return top.select("vendor", "orders", "revenue", "margin", "late_deliveries", "margin_pct",
                       F.col("rank").cast("int"))
 

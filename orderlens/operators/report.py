@@ -32,8 +32,8 @@ def executive_report(orders: DataFrame) -> DataFrame:
     customers' concentration. The joins are between one-row tables.
     """
     headline = m.headline_aggregate(orders)
-    wide = (headline.select(*m._overall_columns(), *m._logistics_columns(),
-                            *[c for c in m._risk_columns() if True])
+    wide = (headline.select(*m.overall_columns(), *m.logistics_columns(),
+                            *[c for c in m.risk_columns() if True])
             .crossJoin(m.retention_summary(orders))
             .crossJoin(a.outlook_from(headline, m.customer_concentration(orders)).select("impact_90d")))
     pairs = []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import alerts, metrics, report
 from orderlens.operators.orders import clean_order_lines
+from orderlens.session import fresh_job_dir
 from orderlens.sources import order_export
 
 
@@ -91,5 +92,12 @@ def strategic_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.strategic_outlook(order_lines(spark, folder))
 
 
+def executive_report_job(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write the report table (one row per figure) and return it as written."""
+    report.executive_report(order_lines(spark, folder)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def executive_report(spark: SparkSession, folder: str) -> DataFrame:
-    return report.executive_report(order_lines(spark, folder))
+    """The report, written to a fresh folder under the checkpoint folder."""
+    return executive_report_job(spark, folder, fresh_job_dir(spark, "executive_report"))

@@ -7,6 +7,7 @@ costs a narrow record in the shuffle rather than a full row.
 
 from __future__ import annotations
 
+import os
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from orderlens import schema
 from orderlens.functions import parse_amount, parse_timestamp
 from orderlens.operators import backfill, headers, orders, prepare
 from orderlens.operators.joins import broadcast_if_small
+from orderlens.session import fresh_job_dir
 from orderlens.sources import export_files, header_aliases, order_export
 
 KEY = ["file_id", "source_row"]
@@ -104,21 +106,38 @@ def order_size_band(spark: SparkSession, folder: str) -> DataFrame:
     return _unique(typed.select(*KEY, segment.alias("segment"), order.alias("segment_order")))
 
 
-def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean typed order table, one row per sheet row."""
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean typed order table, one row per sheet row, computed lazily."""
     return prepare.prepare_orders(order_export(spark, folder), conformed_headers(spark, folder))
 
 
 def prepare_orders_job(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write the clean table partitioned by file and return (clean table as
-    written, per-file load report of missing columns and renames)."""
+    """Write the clean table partitioned by file and the per-file load report
+    (missing important columns, alias renames) beside it; warn about files
+    lacking important columns. Returns (clean table as written, report)."""
     conformed = conformed_headers(spark, folder)
     clean = prepare.prepare_orders(order_export(spark, folder), conformed)
-    prepare.write_clean_orders(clean, output)
-    report = prepare.load_report(conformed)
-    for row in report.where("missing != ''").limit(20).collect():
+    prepare.write_clean_orders(clean, os.path.join(output, "clean"))
+    prepare.load_report(conformed).write.mode("overwrite").parquet(os.path.join(output, "load_report"))
+    report = spark.read.parquet(os.path.join(output, "load_report"))
+    for row in report.where("missing != ''").limit(100).collect():
         warnings.warn(f"file {row.file_id} lacks {row.missing}", stacklevel=2)
-    return spark.read.parquet(output), report
+    return read_clean_orders(spark, os.path.join(output, "clean")), report
+
+
+def read_clean_orders(spark: SparkSession, path: str, key: str = "file_id") -> DataFrame:
+    """A clean order table written partitioned by file, in its column order."""
+    typed = schema.clean_order_schema([])
+    loaded = spark.read.parquet(path)
+    return loaded.select(F.col(key).cast("long"), F.col("source_row").cast("int"),
+                         *[F.col(f.name).cast(f.dataType) for f in typed.fields])
+
+
+def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the clean-table job into a fresh folder under the checkpoint
+    folder and return the table as written."""
+    clean, _ = prepare_orders_job(spark, folder, fresh_job_dir(spark, "prepare_orders"))
+    return clean
 
 
 def export_layout_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,10 +149,12 @@ def export_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     checked = (headers.current_uploads(files).select("file_id", "file_name", "superseded")
                .join(layout, "file_id", "left")
                .join(broadcast_if_small(counts), "file_id", "left"))
-    return checked.select(
+    result = checked.select(
         "file_id", "file_name", "revenue_column", "margin_column",
         F.coalesce("missing", F.lit(", ".join(schema.IMPORTANT_COLUMNS))).alias("missing"),
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "superseded")
+    warn_on_revenue_disagreement(result)
+    return result
 
 
 def warn_on_revenue_disagreement(layout_check: DataFrame) -> list[str | None]:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import models
 from orderlens.operators.orders import clean_order_lines, distinct_rows
 from orderlens.plans.analyses import order_lines
+from orderlens.session import fresh_job_dir
 from orderlens.sources import order_export
 
 
@@ -15,21 +19,22 @@ def _unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_delivery_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Train on earlier export files, score held-out files with p_late."""
+    """Train on earlier export files, save the fitted pipeline (to `model_path`,
+    or a fresh folder under the checkpoint folder) and score held-out files
+    with p_late using the saved model."""
     train, scored = models.holdout_split(_unique_lines(spark, folder))
-    model = models.fit_late_model(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return models.score_late(model, scored)
+    path = model_path or os.path.join(fresh_job_dir(spark, "late_delivery_model"), "model")
+    models.fit_late_model(train).write().overwrite().save(path)
+    return models.score_late(PipelineModel.load(path), scored)
 
 
 def refund_risk_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Train on earlier export files, score held-out files with p_refund."""
+    """Train on earlier export files, save the pipeline and score held-out
+    files with p_refund using the saved model."""
     train, scored = models.holdout_split(_unique_lines(spark, folder))
-    model = models.fit_refund_model(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return models.score_refund(model, scored)
+    path = model_path or os.path.join(fresh_job_dir(spark, "refund_risk_model"), "model")
+    models.fit_refund_model(train).write().overwrite().save(path)
+    return models.score_refund(PipelineModel.load(path), scored)
 
 
 def weekly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:

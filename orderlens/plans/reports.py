@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import breakdowns, customers, quality
 from orderlens.operators.orders import clean_order_lines, distinct_rows
 from orderlens.plans.analyses import order_lines
+from orderlens.session import fresh_job_dir
 from orderlens.sources import order_export
 
 
@@ -58,8 +61,17 @@ def repeated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_order_lines(order_export(spark, folder))
 
 
+def coercion_audit_job(spark: SparkSession, folder: str, clean_table: str) -> DataFrame:
+    """Write the audit table next to the clean table (`<clean_table>_coercion_audit`)."""
+    target = clean_table.rstrip("/") + "_coercion_audit"
+    quality.coercion_audit(order_export(spark, folder)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.coercion_audit(order_export(spark, folder))
+    """The audit, written beside a clean-table location in a fresh job folder."""
+    run = fresh_job_dir(spark, "coercion_audit")
+    return coercion_audit_job(spark, folder, os.path.join(run, "clean"))
 
 
 def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schema
 from orderlens.operators import metrics as m
+from orderlens.operators.orders import clean_order_lines
 from orderlens.session import fresh_job_dir
 from orderlens.streaming import exports, snapshots
 
@@ -37,7 +38,6 @@ def incremental_export_load(spark: SparkSession, folder: str) -> DataFrame:
 def _figures(spark: SparkSession, folder: str, name: str, sums_of, keys: dict) -> DataFrame:
     run = fresh_job_dir(spark, name)
     rows = exports.file_stream(spark, folder, "order_export", FILES_PER_TRIGGER)
-    from orderlens.operators.orders import clean_order_lines
     typed = clean_order_lines(rows)
     sums = sums_of(typed)
     exports.running_figures(typed, sums, keys, run)
@@ -48,7 +48,7 @@ def streaming_operational_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Refund, late and on-time rates kept current as export rows stream in."""
     f = _figures(spark, folder, "streaming_operational_risk", exports.risk_sums,
                  {"order_count": F.col("order_number")})
-    return f.select(*m._risk_columns())
+    return f.select(*m.risk_columns())
 
 
 def streaming_overall_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,13 +56,12 @@ def streaming_overall_metrics(spark: SparkSession, folder: str) -> DataFrame:
     f = _figures(spark, folder, "streaming_overall_metrics", exports.overall_sums,
                  {"order_count": F.col("order_number"), "customer_count": F.col("customer_id"),
                   "vendor_count": F.col("vendor")})
-    return f.select(*m._overall_columns())
+    return f.select(*m.overall_columns())
 
 
 def streaming_vendor_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-vendor totals upserted into an output table as rows stream in."""
     run = fresh_job_dir(spark, "streaming_vendor_totals")
-    from orderlens.operators.orders import clean_order_lines
     rows = clean_order_lines(exports.file_stream(spark, folder, "order_export", FILES_PER_TRIGGER))
     out = os.path.join(run, "vendor_totals")
     exports.vendor_totals_stream(rows, out, os.path.join(run, "checkpoint"))
