@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import WHITESPACE_CLASS, col_of, strip
+from orderlens.functions.text import col_of, strip
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -29,20 +29,20 @@ MONTH_FIRST_DATETIME = (
 )
 
 
-# A whole cell holding one decimal number, surrounded by optional whitespace;
-# group 1 is the number. Matching and stripping in one pattern keeps the
-# generated code per column small.
-# Possessive quantifiers never backtrack, so a long junk cell fails in one pass.
-_AMOUNT_CELL = (rf"^{WHITESPACE_CLASS}*+([+-]?+(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?)"
-                rf"{WHITESPACE_CLASS}*+\z")
+# Characters a decimal number can be written with. Text made only of these
+# that Java's number parser accepts is exactly the decimal-number grammar
+# above (no hexadecimal, 'NaN', 'Infinity' or type suffix can be spelt with
+# them), so a character check and a cast replace a regex match per cell.
+_NUMBER_CHARS = "0123456789.+-eE"
 # Month-first date part, reordered to year-month-day for the cast.
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 
 
 def amount_or_null(c: str | Column) -> Column:
     """The finite double a cell holds, or NULL when it is no decimal number."""
-    number = F.regexp_extract(col_of(c), _AMOUNT_CELL, 1)
-    v = F.when(number != "", number.cast("double"))
+    s = strip(col_of(c))
+    number_like = (F.translate(s, _NUMBER_CHARS, "") == "") & (s != "")
+    v = F.when(number_like, s.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 

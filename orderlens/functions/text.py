@@ -18,7 +18,12 @@ WHITESPACE_CLASS = (
     r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters as a plain set, for trimming without a regex.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -27,7 +32,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove Unicode whitespace at both ends; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def has_text(c: str | Column) -> Column:

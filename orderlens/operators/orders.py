@@ -56,11 +56,15 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumns(changes) if changes else raw
 
 
-def distinct_rows(df: DataFrame, key: tuple[str, ...] = ROW_KEY) -> DataFrame:
-    """One row per sheet row. Copies of a landed row are identical, so any
-    copy may stand for the rest; the aggregate runs map-side first, so a row
-    landed many times costs one shuffled record per task."""
-    return df.dropDuplicates(list(key))
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per sheet row.
+
+    Landed copies of a sheet row are identical in every column, so a
+    full-row distinct keeps exactly one row per (file_id, source_row). It
+    runs as a hash aggregate that combines map-side, so a row landed many
+    times costs one shuffled record per task.
+    """
+    return df.distinct()
 
 
 def first_present(df: DataFrame, candidates: tuple[str, ...]) -> str | None:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens import schema
 from orderlens.operators import breakdowns, customers, quality
 from orderlens.operators.orders import clean_order_lines, distinct_rows
 from orderlens.plans.analyses import order_lines
@@ -34,7 +35,10 @@ def late_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return breakdowns.top_late_deliveries(clean_order_lines(distinct_rows(order_export(spark, folder))))
+    raw = order_export(spark, folder)
+    needed = ["file_id", "source_row", "order_number", "vendor", "delivery_status", "late_reason", "late_remarks",
+              *[c for c in schema.REVENUE_CANDIDATES if c in raw.columns]]
+    return breakdowns.top_late_deliveries(clean_order_lines(distinct_rows(raw.select(*needed))))
 
 
 def logistics_cost_variance(spark: SparkSession, folder: str) -> DataFrame:
