@@ -38,28 +38,32 @@ def _distinct_orders(df: DataFrame) -> Column:
 
 
 def headline_aggregate(df: DataFrame) -> DataFrame:
-    """One pass over the rows for every global figure: revenue, margin and
-    reported logistics margin sums, the 11 logistics ledger sums, late and
-    refund row counts and the exact distinct order, customer and vendor counts.
-
-    The overall, logistics and risk analyses and the report all read this one
-    aggregate, so a report costs one scan instead of one per analysis.
+    """One row with every global figure: revenue, margin and reported
+    logistics margin sums, the 11 logistics ledger sums, late and refund row
+    counts and the exact distinct order, customer and vendor counts.
+
+    The overall, logistics and risk analyses and the report all read this
+    one row. Sums and distinct counts are two aggregates joined as one-row
+    tables: the distinct counts read three raw text columns and need no
+    parsing, and keeping them apart avoids expanding every row once per
+    distinct count with all the parsed amounts attached.
     """
     rev, mar = o.revenue(df), o.margin(df)
     customer = o.require_customer_key(df) if {"customer_id", "customer"} & set(df.columns) else None
-    ledger = schema.LOGISTICS_INFLOW + schema.LOGISTICS_COSTS + schema.LOGISTICS_OTHER
-    aggs = [
+    sums = df.agg(
         (money_sum(rev) if rev is not None else F.lit(0.0)).alias("sum_revenue"),
         (money_sum(mar) if mar is not None else F.lit(0.0)).alias("sum_margin"),
         money_sum(o.logistics_margin(df)).alias("sum_logistics_margin"),
-        *[money_sum(o.amount(df, c)).alias(f"sum_{c}") for c in ledger],
+        *_ledger_sums(df),
         count_rows_where(o.late_flag(df)).alias("late_rows"),
         count_rows_where(o.refund_flag(df)).alias("refund_rows"),
+    )
+    counts = df.agg(
         _distinct_orders(df).alias("order_count"),
         (count_distinct_text(customer) if customer else F.lit(None).cast("long")).alias("customer_count"),
         count_distinct_text(_vendor(df)).alias("vendor_count"),
-    ]
-    return df.agg(*aggs)
+    )
+    return sums.crossJoin(counts)
 
 
 def overall_columns() -> list[Column]:

@@ -18,21 +18,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
+def spread_if_narrow(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A small table stored as one large row group is read by one task, and
     every cell parse then runs on one core. Large inputs split into many
     more partitions than cores and are left untouched, so this never adds a
-    shuffle at scale; column pruning still reaches the scan below it.
+    shuffle at scale; column pruning still reaches the scan below it. Hashing
+    on `keys` (when given) keeps copies of a row together, so a later
+    de-duplication on those keys needs no second shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Landed export rows: file_id, source_row and 43 text cells."""
-    return spread_if_narrow(read_table(spark, folder, "order_export"))
+    return spread_if_narrow(read_table(spark, folder, "order_export"), ("file_id", "source_row"))
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
