@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schema
 from orderlens.functions import amount_is_bad, collapse_spaces, timestamp_is_bad
+from orderlens.operators.orders import distinct_rows
 
 
 def double_landed_rows(raw: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def repeated_order_lines(raw: DataFrame, columns: tuple[str, ...] = schema.TEXT_
     map-side, so a group with very many copies does not land in one task; the
     members are then found by a join on the same key, with NULL equal to NULL.
     """
-    unique = raw.dropDuplicates(["file_id", "source_row"]).select("file_id", "source_row", *columns)
+    unique = distinct_rows(raw.select("file_id", "source_row", *columns))
     groups = (unique.groupBy("file_id", *columns)
               .agg(F.min("source_row").alias("first_source_row"), F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= 2).drop("_n"))

@@ -52,7 +52,7 @@ def incremental_clean_load(rows: DataFrame, table: str, checkpoint: str, until_d
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unique = batch.dropDuplicates(KEY)
+        unique = batch.distinct()
         if os.path.exists(os.path.join(table, "_SUCCESS")) or _has_parquet(table):
             existing = spark.read.parquet(table).select(*KEY)
             unique = unique.join(existing, KEY, "left_anti")
