@@ -210,8 +210,14 @@ def customer_order_profile(df: DataFrame) -> DataFrame:
 
 
 def repeat_behavior(df: DataFrame) -> DataFrame:
-    """Customers and revenue per repeat band, all five bands in band order."""
+    """Customers and revenue per repeat band, all five bands in band order.
+
+    Empty when the table has no revenue column, as in the dashboard."""
     profile = customer_order_profile(df)
+    if o.revenue(df) is None:
+        warnings.warn("no revenue column: repeat behaviour is empty", stacklevel=2)
+        return profile.select("segment", F.lit(0).cast("long").alias("customers"), "revenue",
+                              F.lit(0).alias("segment_order")).limit(0)
     per = profile.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), money_sum("revenue").alias("revenue"))
     bands = o.band_table(df.sparkSession, o.REPEAT_BANDS)
@@ -223,19 +229,23 @@ def repeat_behavior(df: DataFrame) -> DataFrame:
 
 
 def retention_summary(df: DataFrame) -> DataFrame:
-    """Customers who bought once versus those who came back."""
+    """Customers who bought once versus those who came back.
+
+    Empty when the table has no revenue column, since the repeat bands it
+    summarises are then empty."""
     profile = customer_order_profile(df)
     s = profile.agg(
         F.count(F.lit(1)).alias("total_customers"),
         count_rows_where(F.col("segment") == "1").alias("one_time_customers"))
     denom = F.greatest(F.col("total_customers"), F.lit(1))
-    return s.select(
+    summary = s.select(
         F.col("total_customers").cast("long"),
         F.col("one_time_customers"),
         (F.col("total_customers") - F.col("one_time_customers")).alias("repeat_customers"),
         (F.col("one_time_customers") / denom).alias("one_time_share"),
         ((F.col("total_customers") - F.col("one_time_customers")) / denom).alias("repeat_share"),
     )
+    return summary.limit(0) if o.revenue(df) is None else summary
 
 
 def vendor_totals(df: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ SCHEMA = ("order_number string, customer_id string, customer string, vendor stri
 
 
 def golden(spark: SparkSession, rows=None) -> DataFrame:
-    data = [tuple(float(x) if isinstance(x, int) else x for x in r) for r in (rows if rows is not None else ROWS)]
-    df = spark.createDataFrame(data, SCHEMA)
+    data = [tuple(float(x) if isinstance(x, int) else x for x in r) + (i + 2,)
+            for i, r in enumerate(rows if rows is not None else ROWS)]
+    df = spark.createDataFrame(data, SCHEMA + ", source_row int")
     return df.withColumns({
         "smart_logistics_margin": F.lit(1.0), "delivery_fee": F.lit(5.0), "smartlogistics_cost": F.lit(4.0),
         "act_smartlogistics_cost": F.lit(3.0), "payment_gateway_fee": F.lit(1.0),
         "file_id": F.lit(1).cast("long"),
-        "source_row": F.monotonically_increasing_id().cast("int"),
     })
