@@ -146,6 +146,9 @@ DEFAULT_HEADER_ALIASES: dict[str, str] = {
     "Late Reason": "late_reason",
     "Late Remarks": "late_remarks",
     "Tax %": "tax_pct",
+    # Person-in-charge header of corporate exports, whose plain normal form
+    # would lose the word break.
+    "corporatePIC": "corporate_pic",
 }
 
 
