@@ -84,14 +84,22 @@ def running_figures(rows: DataFrame, sums: dict[str, Column], keys: dict[str, Co
     Two streaming queries share the source: a global aggregation of the sums
     (its state is one row) publishes a snapshot per batch; a de-duplication of
     the keys writes per-batch counts of newly seen keys under the batch id.
-    `read_figures` combines both.
+    After every batch of either, the combined figures are published as a
+    new snapshot under `figures`; `read_figures` combines both on demand.
     """
     totals = rows.agg(*[expr.alias(name) for name, expr in sums.items()])
+    sum_names, key_names = list(sums), list(keys)
+
+    def publish_figures(spark: SparkSession, version: str) -> None:
+        root = os.path.join(state_dir, "figures")
+        if snapshots.current_version(root) != version:
+            snapshots.publish(read_figures(spark, state_dir, sum_names, key_names), root, version)
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
         root, version = os.path.join(state_dir, "totals"), f"batch-{batch_id:012d}"
         if snapshots.current_version(root) != version:
             snapshots.publish(batch, root, version)
+        publish_figures(batch.sparkSession, f"totals-{batch_id:012d}")
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(write_totals),
          os.path.join(state_dir, "checkpoints", "totals"), until_done)
@@ -101,6 +109,7 @@ def running_figures(rows: DataFrame, sums: dict[str, Column], keys: dict[str, Co
     def write_keys(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("kind").agg(F.count(F.lit(1)).alias("new_keys"))
         counts.write.mode("overwrite").parquet(os.path.join(state_dir, "keys", f"batch_id={batch_id}"))
+        publish_figures(batch.sparkSession, f"keys-{batch_id:012d}")
 
     _run(new_keys.writeStream.foreachBatch(write_keys), os.path.join(state_dir, "checkpoints", "keys"), until_done)
 

@@ -127,6 +127,8 @@ def test_running_figures_count_each_row_once(spark, scratch):
     exports.running_figures(stream, sums, keys, state)
     r = exports.read_figures(spark, state, ["rows"], ["orders", "vendors"]).first()
     assert (r.rows, r.orders, r.vendors) == (5, 2, 3)
+    published = snapshots.read_current(spark, os.path.join(state, "figures")).first()
+    assert (published.rows, published.orders, published.vendors) == (5, 2, 3)
 
 
 def test_snapshot_publish_is_atomic_pointer(spark, scratch):
