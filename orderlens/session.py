@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 import warnings
 
 from pyspark.sql import SparkSession
@@ -35,6 +37,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/orderlens/{name}"
 
 
+def is_local(uri: str) -> bool:
+    """True for plain paths and 'file:' URIs."""
+    scheme = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):", uri)
+    return scheme is None or scheme.group(1).lower() == "file"
+
+
 def local_path(uri: str) -> str:
     """A 'file:' URI or plain path as a local path."""
     if uri.startswith("file://"):
@@ -45,9 +53,14 @@ def local_path(uri: str) -> str:
 
 
 def fresh_job_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty local state folder for one run of a job, under the
-    checkpoint folder. Pointer files are swapped with local renames, so the
-    state of these jobs lives on a file system mounted by the driver."""
-    base = local_path(job_dir(spark, name))
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=base)
+    """A new folder for one run of a job, under the checkpoint folder.
+
+    On local storage the folder is created; on a cluster file system a new
+    unique path is returned and Spark's writers create it.
+    """
+    base = job_dir(spark, name)
+    if not is_local(base):
+        return f"{base.rstrip('/')}/run-{uuid.uuid4().hex}"
+    local = local_path(base)
+    os.makedirs(local, exist_ok=True)
+    return tempfile.mkdtemp(prefix="run-", dir=local)

@@ -13,11 +13,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import is_local, local_path
+
 POINTER = "_CURRENT"
 
 
+def _local(root: str) -> str:
+    if not is_local(root):
+        raise ValueError(f"snapshot tables need a driver-mounted file system, not {root}")
+    return local_path(root)
+
+
 def current_version(root: str) -> str | None:
-    pointer = os.path.join(root, POINTER)
+    pointer = os.path.join(_local(root), POINTER)
     if not os.path.exists(pointer):
         return None
     with open(pointer, encoding="utf-8") as fh:
@@ -26,7 +34,7 @@ def current_version(root: str) -> str | None:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     version = current_version(root)
-    return None if version is None else spark.read.parquet(os.path.join(root, version))
+    return None if version is None else spark.read.parquet(os.path.join(_local(root), version))
 
 
 def publish(df: DataFrame, root: str, version: str, partition_by: list[str] | None = None) -> None:
@@ -34,6 +42,7 @@ def publish(df: DataFrame, root: str, version: str, partition_by: list[str] | No
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    root = _local(root)
     writer.parquet(os.path.join(root, version))
     os.makedirs(root, exist_ok=True)
     tmp = os.path.join(root, f".{POINTER}.{version}")
