@@ -8,6 +8,8 @@ cast. Spark's own string-to-double cast also accepts hexadecimal, 'NaN',
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,9 +50,18 @@ def amount_or_null(c: str | Column) -> Column:
 
 def parse_amount(c: str | Column) -> Column:
     """Amount text to double; NULL, blank and anything unparseable give 0."""
+    if isinstance(c, str):
+        return _parsed_amount_column(c)
     return F.coalesce(amount_or_null(c), F.lit(0.0))
 
 
+@functools.lru_cache(maxsize=256)
+def _parsed_amount_column(name: str) -> Column:
+    # Building an expression costs a round trip to the JVM per function
+    # call; the unresolved expression for a named column is reused instead.
+    return F.coalesce(amount_or_null(name), F.lit(0.0))
+
+
 def amount_is_bad(c: str | Column) -> Column:
     """True when a cell has non-blank text that does not parse as an amount."""
     s = strip(c)
@@ -60,6 +71,20 @@ def amount_is_bad(c: str | Column) -> Column:
 def parse_timestamp(c: str | Column) -> Column:
     """Timestamp text to TIMESTAMP_NTZ, or NULL.
 
+    See `_timestamp_of`; expressions for named columns are built once."""
+    if isinstance(c, str):
+        return _parsed_timestamp_column(c)
+    return _timestamp_of(c)
+
+
+@functools.lru_cache(maxsize=256)
+def _parsed_timestamp_column(name: str) -> Column:
+    return _timestamp_of(F.col(name))
+
+
+def _timestamp_of(c: Column) -> Column:
+    """Timestamp text to TIMESTAMP_NTZ, or NULL.
+
     The stripped text must match one of the accepted shapes exactly (ISO date
     with optional time, or month-first date with optional time); the cast
     then rejects impossible calendar dates and times. The parse of a value
