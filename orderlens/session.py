@@ -19,7 +19,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     fresh local folder is made and set, with a warning: on a cluster the
     setting must name storage every executor can reach.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the setting is read from the session only
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must be set for this job") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

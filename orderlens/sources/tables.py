@@ -28,8 +28,12 @@ def spread_if_narrow(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     on `keys` (when given) keeps copies of a row together, so a later
     de-duplication on those keys needs no second shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
