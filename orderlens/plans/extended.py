@@ -12,6 +12,7 @@ from orderlens.sources import export_files, order_export
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer IDs grouped into people or accounts through shared email or mobile number."""
     cols = ["customer_id", "customer_email", "customer_mobile"]
     return identity.customer_identity_clusters(order_export(spark, folder).select(*cols))
 
@@ -32,12 +33,15 @@ def landed_export_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_overall_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders, customers and vendors (HyperLogLog++, 1% standard error)."""
     return sketches.approx_overall_counts(order_export(spark, folder))
 
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of row revenue per order-size band."""
     return sketches.order_value_quantiles(order_lines(spark, folder))
 
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer IDs holding at least one percent of all rows, with their row counts."""
     return sketches.frequent_customers(order_export(spark, folder))

@@ -38,4 +38,5 @@ def refund_risk_model(spark: SparkSession, folder: str, model_path: str | None =
 
 
 def weekly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly revenue for the next thirteen weeks from the weekly history."""
     return models.weekly_revenue_forecast(order_lines(spark, folder))

@@ -15,26 +15,32 @@ from orderlens.sources import order_export
 
 
 def metrics_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall figures for each export file on its own."""
     return breakdowns.metrics_by_file(order_lines(spark, folder))
 
 
 def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall figures per calendar month of order creation."""
     return breakdowns.monthly_metrics(order_lines(spark, folder))
 
 
 def weekly_operational_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Refund, late and on-time rates per week of order creation."""
     return breakdowns.weekly_operational_risk(order_lines(spark, folder))
 
 
 def weekly_vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and week: orders, revenue, margin ratio, late and refunded rows."""
     return breakdowns.weekly_vendor_scorecard(order_lines(spark, folder))
 
 
 def late_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows and their revenue per vendor and normalised late reason."""
     return breakdowns.late_reason_breakdown(order_lines(spark, folder))
 
 
 def top_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty late sheet rows with the most revenue, for a root-cause audit."""
     raw = order_export(spark, folder)
     needed = ["file_id", "source_row", "order_number", "vendor", "delivery_status", "late_reason", "late_remarks",
               *[c for c in schema.REVENUE_CANDIDATES if c in raw.columns]]
@@ -42,26 +48,32 @@ def top_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistics_cost_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned versus actual logistics cost per vendor."""
     return breakdowns.logistics_cost_variance(order_lines(spark, folder))
 
 
 def logistics_metrics_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistics inflow, costs and net margin per vendor."""
     return breakdowns.logistics_metrics_by_vendor(order_lines(spark, folder))
 
 
 def delivery_fee_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistics figures per hour of day of order creation, to re-price peak hours."""
     return breakdowns.delivery_fee_by_hour(order_lines(spark, folder))
 
 
 def refund_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, refunded rows and refunded amount per normalised refund type."""
     return breakdowns.refund_by_type(order_lines(spark, folder))
 
 
 def double_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows landed more than once, with their copy count."""
     return quality.double_landed_rows(order_export(spark, folder))
 
 
 def repeated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines exported twice within one file at different sheet rows."""
     return quality.repeated_order_lines(order_export(spark, folder))
 
 
@@ -79,20 +91,25 @@ def coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer IDs with several names and names shared by several IDs."""
     return quality.customer_key_conflicts(order_export(spark, folder))
 
 
 def vendor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor names that differ only in case or whitespace."""
     return quality.vendor_name_variants(order_export(spark, folder))
 
 
 def churn_signal_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with both a refunded and a late row, for proactive care."""
     return customers.churn_signal_customers(order_lines(spark, folder))
 
 
 def one_time_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One-order customers with their order, last order time and revenue."""
     return customers.one_time_customers(order_lines(spark, folder))
 
 
 def corporate_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corporate account: orders, revenue and the weeks it ordered in."""
     return customers.corporate_account_activity(order_lines(spark, folder))
