@@ -53,8 +53,11 @@ def incremental_clean_load(rows: DataFrame, table: str, checkpoint: str, until_d
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         unique = batch.distinct()
-        if os.path.exists(os.path.join(table, "_SUCCESS")) or _has_parquet(table):
-            existing = spark.read.parquet(table).select(*KEY)
+        if _has_parquet(table):
+            # Only the files this batch touches can hold its rows already: the
+            # semi join on the partition column lets Spark skip the others.
+            touched = unique.select("file_id").distinct()
+            existing = spark.read.parquet(table).select(*KEY).join(touched, "file_id", "left_semi")
             unique = unique.join(existing, KEY, "left_anti")
         unique.write.mode("append").partitionBy("file_id").parquet(table)
 

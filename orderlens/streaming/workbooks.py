@@ -43,7 +43,9 @@ def ingest_workbook_stream(files: DataFrame, cells_table: str, errors_table: str
         try:
             cells, errors = workbook_cells(decoded), workbook_errors(decoded)
             if _exists(cells_table):
-                cells = cells.join(spark.read.parquet(cells_table).select("path").distinct(), "path", "left_anti")
+                touched = decoded.select("path").distinct()
+                landed = spark.read.parquet(cells_table).select("path").join(touched, "path", "left_semi")
+                cells = cells.join(landed.distinct(), "path", "left_anti")
             if _exists(errors_table):
                 errors = errors.join(spark.read.parquet(errors_table).select("path"), "path", "left_anti")
             cells.write.mode("append").partitionBy("path").parquet(cells_table)

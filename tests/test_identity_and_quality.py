@@ -63,3 +63,29 @@ def test_coercion_audit(spark):
     ], "file_id long, total_revenue string, created_at string")
     got = sorted(tuple(r) for r in quality.coercion_audit(df).collect())
     assert got == [(1, "created_at", 2, "2025-02-30 10:00:00"), (1, "total_revenue", 2, "1,2")]
+
+
+def test_landed_refresh_replaces_whole_uploads(spark, scratch):
+    import datetime as dt
+
+    from orderlens.operators import landing
+
+    schema = "file_id long, source_row int, order_number string"
+    files_v1 = spark.createDataFrame([(1, "a.xlsx", dt.datetime(2025, 1, 1)), (2, "b.xlsx", dt.datetime(2025, 1, 2))],
+                                     "file_id long, file_name string, uploaded_at timestamp")
+    first = spark.createDataFrame([(1, 2, "A1"), (1, 3, "A2"), (1, 3, "A2"), (2, 2, "B1"), (9, 2, "X")], schema)
+    table = f"{scratch}/landed"
+    got = landing.refresh_landed(spark, table, first, files_v1)
+    assert sorted(tuple(r) for r in got.select("file_id", "source_row", "order_number").collect()) == [
+        (1, 2, "A1"), (1, 3, "A2"), (2, 2, "B1")]
+    # A corrected re-upload of a.xlsx with fewer rows replaces the whole earlier upload.
+    files_v2 = files_v1.unionByName(spark.createDataFrame([(3, "a.xlsx", dt.datetime(2025, 2, 1))],
+                                                          "file_id long, file_name string, uploaded_at timestamp"))
+    second = spark.createDataFrame([(3, 2, "A1c")], schema)
+    expected = [(2, 2, "B1"), (3, 2, "A1c")]
+    got = landing.refresh_landed(spark, table, second, files_v2)
+    assert sorted(tuple(r) for r in got.select("file_id", "source_row", "order_number").collect()) == expected
+    # Running again on the same input, or on its own output, changes nothing.
+    got = landing.refresh_landed(spark, table, second, files_v2)
+    got = landing.refresh_landed(spark, table, got.select(*second.columns), files_v2)
+    assert sorted(tuple(r) for r in got.select("file_id", "source_row", "order_number").collect()) == expected
