@@ -90,6 +90,19 @@ def test_load_across_layouts(spark, tmp_path):
     assert (shop.order_number, shop.vendor, shop.gmv, shop.total_revenue) == ("1", "Shop", 7.0, 0.0)
 
 
+def test_read_workbook_folder(spark, tmp_path):
+    import pytest
+
+    from orderlens.sources.workbook import read_workbook_files
+    make_xlsx(tmp_path / "a.xlsx", ROWS, SHARED)
+    (tmp_path / "notes.txt").write_text("not a workbook")
+    files = read_workbook_files(spark, str(tmp_path))
+    assert [os.path.basename(r.path) for r in files.collect()] == ["a.xlsx"]
+    assert workbook_cells(decode_workbooks(files)).count() == 7
+    with pytest.raises(FileNotFoundError):
+        read_workbook_files(spark, str(tmp_path / "missing"))
+
+
 def _land(folder, name, table):
     os.makedirs(folder, exist_ok=True)
     pq.write_table(table, os.path.join(folder, name))
