@@ -1,4 +1,4 @@
-"""The dashboard's analyses as lazy aggregations over a clean order table.
+"""The headline analyses as lazy aggregations over a clean order table.
 
 Each function takes a table produced by `clean_order_lines` (or any table with
 the same column names and types) and returns a small DataFrame. Nothing is
@@ -7,8 +7,8 @@ each shuffle, so a vendor or customer holding a large share of the rows costs
 one pre-aggregated record per task. Distinct counts are exact.
 
 Rows are counted as the export has them: a row landed twice counts twice and
-late or refunded *rows* are divided by distinct *orders*, as the dashboard
-does, so rates can exceed 1.
+late or refunded *rows* are divided by distinct *orders*, so rates can
+exceed 1.
 """
 
 from __future__ import annotations
@@ -125,8 +125,8 @@ def _ledger_sums(df: DataFrame) -> list[Column]:
 def logistics_metrics(df: DataFrame) -> DataFrame:
     """Fee inflow, vendor and logistics costs, other costs and net margin.
 
-    Planned and actual logistics cost are both subtracted, as the dashboard
-    does; absent columns count as 0.
+    Planned and actual logistics cost are both subtracted; absent columns
+    count as 0.
     """
     return df.agg(*_ledger_sums(df)).select(*logistics_columns())
 
@@ -212,7 +212,7 @@ def customer_order_profile(df: DataFrame) -> DataFrame:
 def repeat_behavior(df: DataFrame) -> DataFrame:
     """Customers and revenue per repeat band, all five bands in band order.
 
-    Empty when the table has no revenue column, as in the dashboard."""
+    Empty when the table has no revenue column."""
     profile = customer_order_profile(df)
     if o.revenue(df) is None:
         warnings.warn("no revenue column: repeat behaviour is empty", stacklevel=2)
@@ -252,9 +252,9 @@ def vendor_totals(df: DataFrame) -> DataFrame:
     """Per vendor group (NULL a group): distinct orders, revenue, margin,
     late rows and margin ratio.
 
-    Without a revenue column the dashboard sums the order numbers' count in
-    its place, and likewise for margin; that looks like a defect but is kept,
-    with a warning, so figures match.
+    Without a revenue column the count of order numbers stands in for it,
+    and likewise for margin; that is a questionable stand-in, so it comes
+    with a warning.
     """
     rev, mar = o.revenue(df), o.margin(df)
     order_count = F.count(_order_key(df))
@@ -297,8 +297,8 @@ def order_size_segments(df: DataFrame) -> DataFrame:
     """Orders, revenue and margin ratio per order-size band, all six bands.
 
     Each row is banded by its own revenue, so an order whose lines fall in two
-    bands counts in both. Without a margin column revenue stands in for it,
-    as the dashboard does.
+    bands counts in both. Without a margin column revenue stands in for it
+    (every ratio is then 1), with a warning.
     """
     rev = o.revenue(df)
     bands = o.band_table(df.sparkSession, o.SIZE_BANDS)

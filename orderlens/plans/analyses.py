@@ -1,7 +1,7 @@
-"""Jobs for the dashboard's analyses, alerts and report over landed exports.
+"""Jobs for the headline analyses, alerts and report over landed exports.
 
 All of them read `order_export` as landed, every row included (a row landed
-twice counts twice, as it would in the dashboard), with amounts and dates
+twice counts twice, since the figures describe the exports as landed), with amounts and dates
 coerced and no key backfilled.
 """
 

@@ -74,7 +74,7 @@ LOGISTICS_OTHER: tuple[str, ...] = (
 )
 
 # Header spellings of the standard export format and the canonical column
-# each stands for (the dashboard's built-in alias list).
+# each stands for (the built-in alias list).
 DEFAULT_HEADER_ALIASES: dict[str, str] = {
     "OrderNumber": "order_number",
     "OrderType": "order_type",
