@@ -190,7 +190,9 @@ def customer_concentration(df: DataFrame, top_n: int = TOP_N) -> DataFrame:
             F.lit(0.0).alias("share"), F.lit(1).alias("rank")).limit(0)
     name = "customer" if "customer" in df.columns else o.require_customer_key(df)
     per = df.groupBy(F.col(name).alias("customer")).agg(money_sum(rev).alias("revenue"))
-    total = df.agg(money_sum(rev).alias("all_revenue"))
+    # The grand total comes from the per-customer table (one row per name),
+    # not from a second pass over the rows; both uses share one shuffle.
+    total = per.agg(money_sum("revenue").alias("all_revenue"))
     top = ranked(per, [F.desc("revenue"), F.asc_nulls_last("customer")], top_n)
     return (top.crossJoin(F.broadcast(total))
             .select("customer", "revenue", safe_div("revenue", "all_revenue").alias("share"),
