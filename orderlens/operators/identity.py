@@ -4,8 +4,9 @@ Two IDs belong together when rows of each carry the same normalised email or
 mobile number; links are transitive. Clusters are the connected components of
 the ID-contact graph, found by min-label propagation: each round, a contact
 takes the smallest label of its IDs and an ID the smallest label of its
-contacts. Labels only decrease and the round count grows with the longest
-chain of links, not with the data. Each round's labels are checkpointed to
+contacts, and then the label of its label (pointer jumping). Labels only
+decrease and stay inside a component; the round count grows with the
+logarithm of the longest chain of links, not with the data. Each round's labels are checkpointed to
 the shared checkpoint folder so the plan stays small and a lost executor
 recomputes one round, not all of them.
 """
@@ -50,9 +51,14 @@ def customer_identity_clusters(df: DataFrame) -> DataFrame:
                          .groupBy("contact").agg(F.min("label").alias("contact_label")))
         reached = (edges.join(contact_label, "contact")
                    .groupBy("customer_id").agg(F.min("contact_label").alias("reached")))
-        updated = (labels.join(reached, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("reached", "label")).alias("label"))
-                   .checkpoint())
+        stepped = (labels.join(reached, "customer_id", "left")
+                   .select("customer_id", F.least("label", F.coalesce("reached", "label")).alias("label")))
+        # Pointer jumping: an ID also takes its label's own label, so long
+        # chains settle in a logarithmic number of rounds.
+        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.customer_id"), "left")
+                  .select(F.col("a.customer_id").alias("customer_id"),
+                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
+        updated = jumped.checkpoint()
         changed = (updated.alias("n").join(labels.alias("o"), "customer_id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = updated

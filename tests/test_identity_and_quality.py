@@ -89,3 +89,12 @@ def test_landed_refresh_replaces_whole_uploads(spark, scratch):
     got = landing.refresh_landed(spark, table, second, files_v2)
     got = landing.refresh_landed(spark, table, got.select(*second.columns), files_v2)
     assert sorted(tuple(r) for r in got.select("file_id", "source_row", "order_number").collect()) == expected
+
+
+def test_long_chain_is_one_cluster(spark):
+    # Made-up contacts forming one chain of 300 IDs: each shares an email with the next.
+    rows = [(f"K{i:04d}", f"k{i}@x.test", None) for i in range(300)]
+    rows += [(f"K{i:04d}", f"k{i + 1}@x.test", None) for i in range(299)]
+    df = spark.createDataFrame(rows, "customer_id string, customer_email string, customer_mobile string")
+    got = {(r.cluster_id, r.cluster_size) for r in identity.customer_identity_clusters(df).collect()}
+    assert got == {("K0000", 300)}
