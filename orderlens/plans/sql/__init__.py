@@ -17,5 +17,7 @@ NAMES = (
     "repeat_behavior", "retention_summary", "order_size_segments", "low_margin_vendors",
     "logistics_metrics_by_vendor", "logistics_cost_variance", "refund_by_type", "late_reason_breakdown",
     "metrics_by_file", "churn_signal_customers", "double_landed_rows", "customer_key_conflicts",
-    "vendor_name_variants", "top_late_deliveries", "approx_top_customers",
+    "vendor_name_variants", "top_late_deliveries", "approx_top_customers", "coerce_timestamps",
+    "monthly_metrics", "weekly_operational_risk", "weekly_vendor_scorecard", "corporate_account_activity",
+    "delivery_fee_by_hour", "one_time_customers",
 )
