@@ -19,5 +19,12 @@ NAMES = (
     "metrics_by_file", "churn_signal_customers", "double_landed_rows", "customer_key_conflicts",
     "vendor_name_variants", "top_late_deliveries", "approx_top_customers", "coerce_timestamps",
     "monthly_metrics", "weekly_operational_risk", "weekly_vendor_scorecard", "corporate_account_activity",
-    "delivery_fee_by_hour", "one_time_customers",
+    "delivery_fee_by_hour", "one_time_customers", "landed_export_refresh", "repeated_order_lines",
+    "coercion_audit", "incremental_export_load", "streaming_vendor_totals",
 )
+
+# Jobs whose result another job's SQL already states.
+SAME_AS = {
+    "streaming_operational_risk": "operational_risk",
+    "streaming_overall_metrics": "overall_metrics",
+}
