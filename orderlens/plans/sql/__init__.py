@@ -20,7 +20,9 @@ NAMES = (
     "vendor_name_variants", "top_late_deliveries", "approx_top_customers", "coerce_timestamps",
     "monthly_metrics", "weekly_operational_risk", "weekly_vendor_scorecard", "corporate_account_activity",
     "delivery_fee_by_hour", "one_time_customers", "landed_export_refresh", "repeated_order_lines",
-    "coercion_audit", "incremental_export_load", "streaming_vendor_totals",
+    "coercion_audit", "incremental_export_load", "streaming_vendor_totals", "concentration_alert",
+    "retention_alert", "vendor_margin_alert", "logistics_alert", "operational_alerts", "all_alerts",
+    "best_margin_segment", "strategic_outlook",
 )
 
 # Jobs whose result another job's SQL already states.
