@@ -22,7 +22,8 @@ NAMES = (
     "delivery_fee_by_hour", "one_time_customers", "landed_export_refresh", "repeated_order_lines",
     "coercion_audit", "incremental_export_load", "streaming_vendor_totals", "concentration_alert",
     "retention_alert", "vendor_margin_alert", "logistics_alert", "operational_alerts", "all_alerts",
-    "best_margin_segment", "strategic_outlook",
+    "best_margin_segment", "strategic_outlook", "conform_headers", "export_layout_check",
+    "backfill_order_number", "backfill_customer", "backfill_vendor",
 )
 
 # Jobs whose result another job's SQL already states.
