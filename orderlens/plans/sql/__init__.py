@@ -23,7 +23,7 @@ NAMES = (
     "coercion_audit", "incremental_export_load", "streaming_vendor_totals", "concentration_alert",
     "retention_alert", "vendor_margin_alert", "logistics_alert", "operational_alerts", "all_alerts",
     "best_margin_segment", "strategic_outlook", "conform_headers", "export_layout_check",
-    "backfill_order_number", "backfill_customer", "backfill_vendor", "prepare_orders",
+    "backfill_order_number", "backfill_customer", "backfill_vendor", "prepare_orders", "executive_report",
 )
 
 # Jobs whose result another job's SQL already states.
