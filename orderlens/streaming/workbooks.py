@@ -20,8 +20,9 @@ from orderlens.sources.workbook import decode_workbooks, workbook_cells, workboo
 def binary_file_stream(spark: SparkSession, landing: str, pattern: str = "*.xlsx",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Workbooks arriving in a landing folder, as (path, modified_at, length, content)."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", pattern) \
-        .option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length bigint, content binary")
+              .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing).select("path", F.col("modificationTime").alias("modified_at"),

@@ -150,3 +150,23 @@ def test_snapshot_publish_is_atomic_pointer(spark, scratch):
     snapshots.publish(spark.range(5), root, "v2")
     assert snapshots.current_version(root) == "v2"
     assert snapshots.read_current(spark, root).count() == 5
+
+
+def test_workbook_stream_restart_lists_bad_files_once(spark, scratch):
+    from orderlens.streaming.workbooks import binary_file_stream, ingest_workbook_stream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    make_xlsx(os.path.join(landing, "a.xlsx"), ROWS, SHARED)
+    with open(os.path.join(landing, "bad.xlsx"), "wb") as fh:
+        fh.write(b"PK\x03\x04 truncated")  # made-up corrupt workbook for the test
+    cells, errors, ckpt = (os.path.join(scratch, n) for n in ("cells", "errors", "ckpt"))
+    ingest_workbook_stream(binary_file_stream(spark, landing), cells, errors, ckpt)
+    make_xlsx(os.path.join(landing, "b.xlsx"), ROWS[:2], SHARED)
+    ingest_workbook_stream(binary_file_stream(spark, landing), cells, errors, ckpt)
+    ingest_workbook_stream(binary_file_stream(spark, landing), cells, errors, ckpt)
+    landed = spark.read.parquet(cells)
+    per_file = {os.path.basename(r.path): r.n for r in landed.groupBy("path").agg(F.count("*").alias("n")).collect()}
+    assert per_file == {"a.xlsx": 7, "b.xlsx": 5}
+    assert landed.select("path", "source_row", "position").distinct().count() == landed.count()
+    assert [os.path.basename(r.path) for r in spark.read.parquet(errors).collect()] == ["bad.xlsx"]
