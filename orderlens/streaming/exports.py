@@ -34,6 +34,13 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.parquet(folder)
 
 
+def clean_order_lines_stream(spark: SparkSession, landing: str, schema: str,
+                             pattern: str = "*.order_export.parquet") -> DataFrame:
+    """Export rows arriving as Parquet files in a landing folder, coerced."""
+    rows = spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(landing)
+    return o.clean_order_lines(rows)
+
+
 def _run(writer, checkpoint: str, until_done: bool) -> None:
     writer = writer.option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if until_done else writer.start()

@@ -170,3 +170,23 @@ def test_workbook_stream_restart_lists_bad_files_once(spark, scratch):
     assert per_file == {"a.xlsx": 7, "b.xlsx": 5}
     assert landed.select("path", "source_row", "position").distinct().count() == landed.count()
     assert [os.path.basename(r.path) for r in spark.read.parquet(errors).collect()] == ["bad.xlsx"]
+
+
+def test_vendor_totals_upsert_across_restarts(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(landing, "p0.order_export.parquet", pa.table({
+        "vendor": ["V", "V", None], "total_revenue": ["10", "2.5", "x"], "margin": ["1", "1", "1"],
+        "delivery_status": ["red", None, None], "refund_amount": ["0", "3", None]}))
+    schema = "vendor string, total_revenue string, margin string, delivery_status string, refund_amount string"
+    def stream():
+        return exports.clean_order_lines_stream(spark, landing, schema)
+    out, ckpt = os.path.join(scratch, "totals"), os.path.join(scratch, "ckpt")
+    exports.vendor_totals_stream(stream(), out, ckpt)
+    _land(landing, "p1.order_export.parquet", pa.table({
+        "vendor": ["V", "W"], "total_revenue": ["1", "4"], "margin": [" 2 ", "N/A"],
+        "delivery_status": [" Red ", "green"], "refund_amount": ["1", "0"]}))
+    exports.vendor_totals_stream(stream(), out, ckpt)
+    exports.vendor_totals_stream(stream(), out, ckpt)
+    got = {r.vendor: (r.rows, r.revenue, r.margin, r.late_rows, r.refund_rows)
+           for r in snapshots.read_current(spark, out).collect()}
+    assert got == {"V": (3, 13.5, 4.0, 2, 2), None: (1, 0.0, 1.0, 0, 0), "W": (1, 4.0, 0.0, 0, 0)}
