@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontaminate, mixing, personal_data, quality_rules, url_filter
+from orderlens.llm import decontaminate, labelled, mixing, personal_data, quality_model, quality_rules, secret_scan, toxicity, url_filter
 from orderlens.sources.tables import read_table
 
 URL_RULES = [
@@ -19,6 +19,8 @@ URL_RULES = [
     url_filter.UrlRule("allow", "com", "/fr/"),
     url_filter.UrlRule("block", "com", "/de/"),
 ]
+#: Documents below this quality score are rejected.
+KEEP_QUALITY = 0.3
 SOURCE_WEIGHTS = [5, 2, 1]
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -61,3 +63,28 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, counted by pattern, with all spans."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS[:3]]
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality model's score of every document."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model.fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", labelled.held_out().alias("held_out"), quality_model.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_QUALITY).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity model's score of every document."""
+    docs = read_table(spark, folder, "documents")
+    scorer = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
+    scored = scorer(F.col("text"))(docs.select("doc_id", "text", labelled.held_out().alias("held_out")))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
