@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontaminate, labelled, mixing, personal_data, quality_model, quality_rules, secret_scan, toxicity, url_filter
+from orderlens.llm import decontaminate, labelled, mixing, near_duplicates, personal_data, quality_model, quality_rules, secret_scan, toxicity, url_filter
 from orderlens.sources.tables import read_table
 
 URL_RULES = [
@@ -88,3 +88,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scorer = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
     scored = scorer(F.col("text"))(docs.select("doc_id", "text", labelled.held_out().alias("held_out")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
