@@ -137,7 +137,7 @@ def signatures(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def overlaps(x: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many shingles of x each of the concatenated sets holds."""
+    """How many of the sorted shingles x each of the concatenated sets holds."""
     at = np.minimum(np.searchsorted(x, tokens), len(x) - 1)
     return np.add.reduceat((x[at] == tokens).astype(np.int64), starts)
 
@@ -179,7 +179,7 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "tokens": [shingles(t).view(np.int64) for t in batch["text"]]})
+            yield pd.DataFrame({"set_id": batch["set_id"], "tokens": [np.sort(shingles(t).view(np.int64)) for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text").join(likely.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
     bags = settled(texts.mapInPandas(full, "set_id long, tokens array<long>"))
