@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontaminate, labelled, mixing, near_duplicates, personal_data, quality_model, quality_rules, secret_scan, toxicity, url_filter
+from orderlens.llm import decontaminate, labelled, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_text, secret_scan, toxicity, url_filter
 from orderlens.sources.tables import read_table
 
 URL_RULES = [
@@ -93,3 +93,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated passages."""
+    kept = repeated_text.remove_repeated_text(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
