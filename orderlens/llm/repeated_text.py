@@ -35,6 +35,7 @@ GRAM = 192
 CROWD = 500
 SHARD_BYTES = 2_000_000
 CHUNK = 1 << 22
+STEP, JOIN = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
@@ -44,9 +45,9 @@ def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
     size = 1
     while size <= length:
         if length & size:
-            out = power if out is None else mixed(out[:len(out) - size] + np.uint64(done)) + power[done:done + len(out) - size]
+            out = power if out is None else out[:len(out) - size] * JOIN + power[done:done + len(out) - size]
             done += size
-        power = mixed(power[:-size]) + power[size:] if len(power) > size else power[:0]
+        power = power[:-size] * np.uint64(STEP ** size % 2**64) + power[size:] if len(power) > size else power[:0]
         size *= 2
     return mixed(out)
 
@@ -62,8 +63,8 @@ def window_minima(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(right[:n], left[span - 1:span - 1 + n])
 
 
-def pieces_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of each piece."""
+def pieces_of(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hash, content hash, first window and number of windows of each piece."""
     found = []
     for at in range(0, len(data) - WIDTH + 1, CHUNK):
         hashes = run_hashes(data[at:at + CHUNK + WIDTH - 1], GRAM)
@@ -71,9 +72,13 @@ def pieces_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ranked = (hashes & np.uint64(0xFFFFFFFFFF000000)) | np.arange(len(hashes), dtype=np.uint64)
         anchors = (window_minima(ranked, WIDTH - GRAM + 1) & np.uint64(0xFFFFFF)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-        found.append((hashes[anchors[starts]].view(np.int64), starts + at, np.diff(np.append(starts, len(anchors)))))
+        windows = np.diff(np.append(starts, len(anchors)))
+        # The hashes of all runs inside a piece, added up, stand for its content.
+        total = np.concatenate([[np.uint64(0)], np.cumsum(hashes, dtype=np.uint64)])
+        content = mixed(total[starts + windows + WIDTH - GRAM] - total[starts] + windows.astype(np.uint64))
+        found.append((hashes[anchors[starts]].view(np.int64), content.view(np.int64), starts + at, windows))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -82,26 +87,20 @@ def text_bytes(text: str | None) -> np.ndarray:
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    """anchor, content (hash of the piece), doc_id, start and windows."""
+    """doc_id, anchor, content (hash of the piece), start and windows."""
+    names = ["doc_id", "anchor", "content", "start", "windows"]
+
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = text_bytes(text)
-                anchor, start, windows = pieces_of(data)
-                if len(anchor):
-                    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(run_hashes(data, 16)), dtype=np.uint64)])
-                    # A piece's content is the sum of its short runs' hashes with those of its ends.
-                    end = start + windows + WIDTH - 1
-                    short = run_hashes(data, GRAM)
-                    content = mixed(mixed(total[end - 15] - total[start] + short[start]) + short[end - GRAM] + windows.astype(np.uint64))
-                    rows.append(pd.DataFrame({"anchor": anchor, "content": content.view(np.int64), "doc_id": doc_id, "start": start,
-                                              "windows": windows}))
+                parts = pieces_of(text_bytes(text))
+                rows.append((np.full(len(parts[0]), doc_id), *parts))
             if rows:
-                yield pd.concat(rows)
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*rows, strict=True)), strict=True)))
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
-        listed, "anchor long, content long, doc_id long, start long, windows long")
+        listed, ", ".join(f"{name} long" for name in names))
 
 
 def _piece_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
