@@ -23,7 +23,7 @@ from orderlens.llm.labelled import training_sample
 from orderlens.llm.word_hash import gram_hashes, word_hashes
 
 BUCKETS = 1 << 18
-MAX_TRAINING = 12_000
+MAX_TRAINING = 8_000
 
 
 def features(text: str | None) -> np.ndarray:
@@ -49,7 +49,7 @@ def dual_descent(rows: list[np.ndarray], values: list[np.ndarray], y: np.ndarray
     Each step solves one document's dual variable exactly, between 0 and its cost.
     """
     w, alpha = np.zeros(BUCKETS + 1), np.zeros(len(rows))
-    norm = np.array([v @ v + 1.0 for v in values])
+    norm = np.array([float(v @ v) + 1.0 for v in values])
     order = np.random.default_rng(5)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
@@ -99,7 +99,7 @@ def fit_rows(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
         fold = np.zeros(len(rows), bool)
     part = np.flatnonzero(~fold)
     ratio = log_count_ratio([rows[i] for i in part], good[part])
-    values = [ratio[rows[i]] / max(1.0, len(rows[i])) ** 0.5 for i in part]
+    values = [(ratio[rows[i]] / max(1.0, len(rows[i])) ** 0.5).astype(np.float32) for i in part]
     y = np.where(good[part], 1.0, -1.0)
     balance = np.where(y > 0, len(y) / (2 * (y > 0).sum()), len(y) / (2 * (y < 0).sum()))
     w = dual_descent([rows[i] for i in part], values, y, balance)
@@ -111,13 +111,13 @@ def fit_rows(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING) -> QualityModel:
     """Fit the model on labelled documents outside the held-out fifth."""
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def rows_of(text: pd.Series) -> pd.Series:
-        return text.map(features)
+        return text.map(lambda t: features(t).tobytes())
 
     sample = training_sample(docs, labels, "quality", most).select("doc_id", "label", rows_of("text").alias("row")).toPandas()
     sample = sample.sort_values(["doc_id", "label"])
-    return fit_rows([np.asarray(r, np.int32) for r in sample["row"]], sample["label"].to_numpy() == 1)
+    return fit_rows([np.frombuffer(r, np.int32) for r in sample["row"]], sample["label"].to_numpy() == 1)
 
 
 def quality_score(model: QualityModel, text: Column) -> Column:
