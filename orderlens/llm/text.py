@@ -7,15 +7,18 @@ tab, form feed, carriage return), so a no-break space stays inside its word.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.session import checkpoint_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPACES = "[\\x20\\x09-\\x0D]+"
+#: With this setting Spark deletes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -37,10 +40,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries that run meanwhile leave no shuffle files behind.
+
+    Their results are stored, so nothing reads those files again; kept until the
+    next garbage collection they would fill the disks of a long job.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    with _shuffles_dropped(df.sparkSession):
+        return df.select("*").checkpoint()  # a new query, planned with the setting
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -50,5 +69,6 @@ def written(df: DataFrame) -> DataFrame:
     when it is below the session's broadcast threshold.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/orderlens-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _shuffles_dropped(df.sparkSession):
+        df.select("*").write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
