@@ -149,8 +149,10 @@ def _linked(common: np.ndarray, a: int, b: np.ndarray) -> np.ndarray:
 def compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between the block's open classes and all its classes.
 
-    Links that connect nothing new within the block are left out.
+    Links that connect nothing new within the block are left out, and a link to
+    a class that is joined to the leader is given as one to the leader.
     """
+    leader = rows["leader"].iloc[0] if len(rows) else 0
     rows = rows.drop_duplicates(["set_id", "open"])
     every = rows[~rows["open"]].reset_index(drop=True)
     asking = rows[rows["open"]]
@@ -166,9 +168,9 @@ def compare_block(rows: pd.DataFrame) -> pd.DataFrame:
         x = np.asarray(x, np.int64)
         near = np.flatnonzero(_linked(overlaps(x, tokens, starts), len(x), sizes) & (ids != own))
         _, first = np.unique(group[near], return_index=True)
-        links += [(own, ids[near[i]]) for i in first]
-        joined = [*group[near], *([group[place[own]]] if own in place else [])]
-        if len(near) and own in place:
+        links += [(own, leader if group[near[i]] < 0 else ids[near[i]]) for i in first]
+        if len(near):  # x connects them all, and itself if it is among them
+            joined = [*group[near], *([group[place[own]]] if own in place else [])]
             group[np.isin(group, joined)] = min(joined)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
