@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_dir
+from orderlens.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,20 +25,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links without one of their ends are ignored; a node linked only with itself
     is its own component.
     """
-    checkpoint_dir(links.sparkSession)
     links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    edges = (links.select("a", "b").union(links.select("b", "a"))).distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label")).checkpoint()
+    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label")))
     while True:
-        offers = (edges.join(labels.select(F.col("node").alias("b"), "label"), "b")
-                  .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")).checkpoint())
-        better = labels.join(offers, "node").where("offer < label").select("node", "label", "offer").checkpoint()
-        moved = (better.select("node", "offer").union(better.select("label", "offer"))
-                 .groupBy("node").agg(F.min("offer").alias("offer")).checkpoint())
-        hooked = (labels.join(moved, "node", "left")
-                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint())
-        jumped = (hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
-                  .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("jumped")).checkpoint())
+        offers = stored(edges.join(labels.select(F.col("node").alias("b"), "label"), "b")
+                        .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
+        better = stored(labels.join(offers, "node").where("offer < label").select("node", "label", "offer"))
+        moved = stored(better.select("node", "offer").union(better.select("label", "offer"))
+                       .groupBy("node").agg(F.min("offer").alias("offer")))
+        hooked = stored(labels.join(moved, "node", "left")
+                        .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        jumped = stored(hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
+                        .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("jumped")))
         labels = jumped.select("node", "label")
         if better.isEmpty() and jumped.where("jumped").isEmpty():
             return labels.withColumnRenamed("label", "component")

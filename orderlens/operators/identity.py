@@ -2,13 +2,7 @@
 
 Two IDs belong together when rows of each carry the same normalised email or
 mobile number; links are transitive. Clusters are the connected components of
-the ID-contact graph, found by min-label propagation: each round, a contact
-takes the smallest label of its IDs and an ID the smallest label of its
-contacts, and then the label of its label (pointer jumping). Labels only
-decrease and stay inside a component; the round count grows with the
-logarithm of the longest chain of links, not with the data. Each round's labels are checkpointed to
-the shared checkpoint folder so the plan stays small and a lost executor
-recomputes one round, not all of them.
+the graph whose links join each ID with its contacts.
 """
 
 from __future__ import annotations
@@ -17,12 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import strip
-from orderlens.session import checkpoint_dir
+from orderlens.operators.components import connected_components
 
 MIN_MOBILE_DIGITS = 6
-# Rounds after which the search stops with an error instead of returning
-# clusters that may still be split (a chain of this many links is implausible).
-MAX_ROUNDS = 200
 
 
 def contact_keys(df: DataFrame) -> Column:
@@ -39,33 +30,12 @@ def contact_keys(df: DataFrame) -> Column:
 def customer_identity_clusters(df: DataFrame) -> DataFrame:
     """One row per distinct customer_id: cluster_id (smallest ID of its
     component, code-point order) and cluster_size."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     with_id = df.where(F.col("customer_id").isNotNull())
-    ids = with_id.select("customer_id").distinct()
-    edges = (with_id.select("customer_id", F.explode(contact_keys(df)).alias("contact"))
-             .distinct().checkpoint())
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        contact_label = (edges.join(labels, "customer_id")
-                         .groupBy("contact").agg(F.min("label").alias("contact_label")))
-        reached = (edges.join(contact_label, "contact")
-                   .groupBy("customer_id").agg(F.min("contact_label").alias("reached")))
-        stepped = (labels.join(reached, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("reached", "label")).alias("label")))
-        # Pointer jumping: an ID also takes its label's own label, so long
-        # chains settle in a logarithmic number of rounds.
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.customer_id"), "left")
-                  .select(F.col("a.customer_id").alias("customer_id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        updated = jumped.checkpoint()
-        changed = (updated.alias("n").join(labels.alias("o"), "customer_id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"customer clusters did not settle within {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long"))
+    # IDs are named "a..." and contacts "b...", so an ID is always the smallest node.
+    name = F.concat(F.lit("a"), "customer_id")
+    contacts = F.transform(contact_keys(df), lambda c: F.concat(F.lit("b"), c))
+    links = with_id.select(name.alias("a"), F.explode(F.concat(F.array(name), contacts)).alias("b")).distinct()
+    labels = (connected_components(links).where(F.col("node").startswith("a"))
+              .select(F.expr("substring(node, 2)").alias("customer_id"), F.expr("substring(component, 2)").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", F.col("cluster_size").cast("long"))

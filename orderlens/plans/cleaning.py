@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from orderlens import schema
 from orderlens.functions import parse_amount, parse_timestamp
 from orderlens.operators import backfill, headers, orders, prepare
-from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import fresh_job_dir
 from orderlens.sources import export_files, header_aliases, order_export
 
@@ -148,7 +147,7 @@ def export_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     counts = order_export(spark, folder).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     checked = (headers.current_uploads(files).select("file_id", "file_name", "superseded")
                .join(layout, "file_id", "left")
-               .join(broadcast_if_small(counts), "file_id", "left"))
+               .join(counts, "file_id", "left"))
     result = checked.select(
         "file_id", "file_name", "revenue_column", "margin_column",
         F.coalesce("missing", F.lit(", ".join(schema.IMPORTANT_COLUMNS))).alias("missing"),

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import warnings
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -70,3 +70,15 @@ def fresh_job_dir(spark: SparkSession, name: str) -> str:
     local = local_path(base)
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix="run-", dir=local)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows as a Parquet table under the shared checkpoint folder.
+
+    Like a checkpoint this cuts the lineage, and Spark also learns the table's
+    true size. The estimate it keeps with a checkpoint is multiplied by every
+    join, which a loop of joins can't afford.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/orderlens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ a job reading three of forty-five columns scans only those three.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,29 +19,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_if_narrow(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as one large row group is read by one task, and
-    every cell parse then runs on one core. Large inputs split into many
-    more partitions than cores and are left untouched, so this never adds a
-    shuffle at scale; column pruning still reaches the scan below it. Hashing
-    on `keys` (when given) keeps copies of a row together, so a later
-    de-duplication on those keys needs no second shuffle.
-    """
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path` on any storage, or None before its first rows."""
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Landed export rows: file_id, source_row and 43 text cells."""
-    return spread_if_narrow(read_table(spark, folder, "order_export"), ("file_id", "source_row"))
+    return read_table(spark, folder, "order_export")
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:

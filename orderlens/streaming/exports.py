@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import count_rows_where, money_sum
 from orderlens.operators import orders as o
+from orderlens.sources.tables import read_if_written, table_path
 from orderlens.streaming import snapshots
 
 KEY = ["file_id", "source_row"]
+# Sheet rows that one output file holds at the most.
+ROWS_PER_FILE = 1_000_000
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table `name` in `folder` as they arrive."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def clean_order_lines_stream(spark: SparkSession, landing: str, schema: str,
@@ -60,26 +63,18 @@ def incremental_clean_load(rows: DataFrame, table: str, checkpoint: str, until_d
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         unique = batch.distinct()
-        if _has_parquet(table):
+        existing = read_if_written(spark, table)
+        if existing is not None:
             # Only the files this batch touches can hold its rows already: the
-            # semi join on the partition column lets Spark skip the others.
-            touched = unique.select("file_id").distinct()
-            existing = spark.read.parquet(table).select(*KEY).join(touched, "file_id", "left_semi")
+            # range of their ids lets Spark skip the other folders.
+            span = unique.agg(F.min("file_id"), F.max("file_id")).first()
+            existing = existing.where(F.col("file_id").between(*span)).select(*KEY)
             unique = unique.join(existing, KEY, "left_anti")
-        unique.write.mode("append").partitionBy("file_id").parquet(table)
+        unique.repartition("file_id", F.floor(F.col("source_row") / ROWS_PER_FILE)).write.mode("append").partitionBy("file_id").parquet(table)
 
     _run(typed.writeStream.foreachBatch(write_batch), checkpoint, until_done)
 
 
-def _has_parquet(path: str) -> bool:
-    if not os.path.isdir(path):
-        return False
-    for _, _, files in os.walk(path):
-        if any(f.endswith(".parquet") for f in files):
-            return True
-    return False
-
-
 def _key_counts_stream(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """New distinct keys per kind: each (kind, key) is emitted once ever."""
     entries = F.array(*[F.struct(F.lit(k).alias("kind"), c.cast("string").alias("key")) for k, c in keys.items()])
@@ -129,9 +124,9 @@ def read_figures(spark: SparkSession, state_dir: str, sums: list[str], keys: lis
     totals = snapshots.read_current(spark, os.path.join(state_dir, "totals"))
     if totals is None:
         totals = spark.range(1).select(*[F.lit(None).cast("double").alias(s) for s in sums])
-    keys_path = os.path.join(state_dir, "keys")
-    if os.path.isdir(keys_path):
-        counted = spark.read.parquet(keys_path).groupBy().pivot("kind", keys).agg(F.sum("new_keys"))
+    seen = read_if_written(spark, os.path.join(state_dir, "keys"))
+    if seen is not None:
+        counted = seen.groupBy().pivot("kind", keys).agg(F.sum("new_keys"))
     else:
         counted = spark.range(1).select(*[F.lit(None).cast("long").alias(k) for k in keys])
     return totals.crossJoin(counted.select(*[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in keys]))

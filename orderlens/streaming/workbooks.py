@@ -9,11 +9,11 @@ stream's checkpoint records which files were taken.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.sources.tables import read_if_written
 from orderlens.sources.workbook import decode_workbooks, workbook_cells, workbook_errors
 
 
@@ -29,11 +29,6 @@ def binary_file_stream(spark: SparkSession, landing: str, pattern: str = "*.xlsx
                                        "length", "content")
 
 
-def _exists(path: str) -> bool:
-    return os.path.isdir(path) and any(
-        f.endswith(".parquet") for _, _, files in os.walk(path) for f in files)
-
-
 def ingest_workbook_stream(files: DataFrame, cells_table: str, errors_table: str, checkpoint: str,
                            until_done: bool = True) -> None:
     """Land the cells of every arriving workbook once, and list unreadable ones once."""
@@ -43,12 +38,11 @@ def ingest_workbook_stream(files: DataFrame, cells_table: str, errors_table: str
         decoded = decode_workbooks(batch).persist()
         try:
             cells, errors = workbook_cells(decoded), workbook_errors(decoded)
-            if _exists(cells_table):
-                touched = decoded.select("path").distinct()
-                landed = spark.read.parquet(cells_table).select("path").join(touched, "path", "left_semi")
-                cells = cells.join(landed.distinct(), "path", "left_anti")
-            if _exists(errors_table):
-                errors = errors.join(spark.read.parquet(errors_table).select("path"), "path", "left_anti")
+            landed, listed = read_if_written(spark, cells_table), read_if_written(spark, errors_table)
+            if landed is not None:
+                cells = cells.join(landed.select("path"), "path", "left_anti")
+            if listed is not None:
+                errors = errors.join(listed.select("path"), "path", "left_anti")
             cells.write.mode("append").partitionBy("path").parquet(cells_table)
             errors.write.mode("append").parquet(errors_table)
         finally:
