@@ -29,12 +29,14 @@ ROWS_PER_FILE = 1_000_000
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table `name` in `folder` as they arrive."""
+    """Stream the rows of table `name` in `folder`, one file or a folder of files, as they arrive."""
     path = table_path(folder, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # A pattern for just this path: without one the stream takes folders only,
+    # and a table may be a single file as well.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def clean_order_lines_stream(spark: SparkSession, landing: str, schema: str,
