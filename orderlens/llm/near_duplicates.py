@@ -233,11 +233,23 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return tested.where("joined").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).unionByName(more)
 
 
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same classes, most of them only once.
+
+    Every class keeps the link to its smallest partner, which takes over the
+    links to the others; many classes of a group hand over the same ones.
+    """
+    links = settled(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("partner")).where("partner < node").distinct())
+    smallest = settled(links.groupBy("node").agg(F.min("partner").alias("first")))
+    handed = links.join(smallest, "node").where("first < partner").select(F.col("partner").alias("a"), F.col("first").alias("b"))
+    return smallest.select(F.col("node").alias("a"), F.col("first").alias("b")).union(handed).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id that links reach."""
     described = settled(_sets(docs))
     sets = settled(described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
-    groups = connected_components(_links(docs, sets))
+    groups = connected_components(_fewer_links(_links(docs, sets)))
     named = groups.join(sets, groups["node"] == sets["set_id"]).select("set_id", "component", "doc_id")
     smallest = settled(named.groupBy("component").agg(F.min("doc_id").alias("least")))
     merged = named.join(smallest, "component").select("set_id", "least")
