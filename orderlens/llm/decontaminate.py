@@ -28,27 +28,28 @@ def plain_words(text: Column) -> Column:
     return split_words(ascii_lower(text), SEPARATORS)
 
 
-def _windows(words: Column, length: int) -> Column:
-    """Hash, start and length of each window of `length` words."""
-    def hashed(h: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(h) - length + 1)
-        return F.transform(starts, lambda at: F.struct(F.xxhash64(F.slice(h, at, length)).alias("hash"), at.alias("at"),
-                                                       F.lit(length).alias("length")))
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """The rows of `texts` once for each run of words of the given lengths, with
+    its hash, at (its first word, from 1) and length.
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)),
-               lambda h: F.when(F.size(h) >= length, hashed(h)).otherwise(F.array().cast(
-                   "array<struct<hash:bigint,at:int,length:int>>")))
+    Only the hashes of single words come from a lambda. The runs are hashed
+    after the explode, in generated code, which copies no words for them.
+    """
+    def run(n: int) -> Column:
+        return F.struct(F.xxhash64(*[F.get("hashes", F.col("at") + (i - 1)) for i in range(n)]).alias("hash"), F.lit(n).alias("length"))
+
+    hashed = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).where(F.size("words") >= min(lengths))
+    starts = hashed.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("hashes"))))
+    return (starts.withColumn("run", F.explode(F.array(*[run(n) for n in lengths])))
+            .where(F.col("at") + F.col("run.length") - 1 <= F.size("hashes"))
+            .select(*texts.columns, "run.hash", "at", "run.length"))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct windows of the benchmark with the ids of the items that hold them."""
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    long = items.where(F.size("words") >= window).select("item_id", "words", F.explode(_windows(F.col("words"), window)).alias("w"))
-    short = items.where(F.size("words") < window).select(
-        "item_id", "words", F.struct(F.xxhash64(F.transform("words", lambda w: F.xxhash64(w))).alias("hash"),
-                                     F.lit(1).alias("at"), F.size("words").alias("length")).alias("w"))
-    return (long.unionByName(short)
-            .select("item_id", "w.hash", "w.length", F.array_join(F.slice("words", F.col("w.at"), F.col("w.length")), " ").alias("window"))
+    runs = _windows(items, list(range(1, window + 1))).where((F.col("length") == window) | (F.col("length") == F.size("words")))
+    return (runs.select("item_id", "hash", "length", F.array_join(F.slice("words", F.col("at"), F.col("length")), " ").alias("window"))
             .groupBy("hash", "length", "window").agg(F.collect_set("item_id").alias("items")))
 
 
@@ -57,14 +58,13 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_b
     (first word from 1, length) that benchmark windows cover."""
     tests = written(benchmark_windows(benchmark, window))
     lengths = [r[0] for r in tests.select("length").distinct().collect()]  # at most `window` numbers
-    if tests.count() <= max_broadcast:
-        tests = F.broadcast(tests)
     words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    every = F.concat(*[_windows(F.col("words"), n) for n in lengths or [window]])
-    found = (words.select("doc_id", "words", F.explode(every).alias("w"))
-             .select("doc_id", "words", "w.hash", "w.at", "w.length")
-             .join(tests, ["hash", "length"])
-             .where(F.array_join(F.slice("words", F.col("at"), F.col("length")), " ") == F.col("window"))
+    runs = _windows(words, lengths or [window])
+    if tests.count() <= max_broadcast:
+        met = runs.join(F.broadcast(tests), ["hash", "length"])
+    else:  # hashes are shuffled without the texts, which only hits need
+        met = runs.drop("words").join(tests, ["hash", "length"]).join(words, "doc_id")
+    found = (met.where(F.array_join(F.slice("words", F.col("at"), F.col("length")), " ") == F.col("window"))
              .select("doc_id", "at", "length", "items"))
     covered = F.aggregate("hits", F.struct(F.lit(0).cast("long").alias("n"), F.lit(1).alias("free")), lambda acc, h: F.struct(
         (acc["n"] + F.greatest(F.lit(0), h["at"] + h["length"] - F.greatest(h["at"], acc["free"]))).alias("n"),

@@ -94,6 +94,7 @@ def test_decontamination_finds_windows_and_short_items(spark, docs):
     found = by_id(decontaminate.contamination(docs, tests))
     assert {i for i, r in found.items() if r["contaminated"]} == {3, 7, 8}
     assert (found[7]["n_hit"], list(found[7]["items"]), found[3]["n_hit"], found[0]["n_words"]) == (15, [1], 1, 0)
+    assert by_id(decontaminate.find_hits(docs, tests, max_broadcast=0)) == by_id(decontaminate.find_hits(docs, tests))
     assert decontaminate.remove_contaminated(docs, tests).count() == len(TEXTS) - 3
     cut = by_id(decontaminate.cut_spans(docs, tests))
     assert cut[7]["text"].split() == LONG.split()[:50] + LONG.split()[65:] and cut[4]["text"] == BASE and cut[0]["text"] is None
