@@ -11,7 +11,8 @@ Pieces that occur twice as a whole repeat entirely; no text is moved for them.
 Different pieces with the same anchor meet in one shard, where a suffix array,
 built by induced sorting, and the common prefixes of neighbours show which
 windows repeat. An anchor with more than `CROWD` different pieces would make a
-shard grow with the corpus: its windows are dealt out by their own hashes.
+shard grow with the corpus: its pieces are cut into blocks of windows instead,
+which are counted by hash and cut further only where they agree in part.
 
 NULL counts as an empty text, texts are read as UTF-8 bytes, and matches never
 cross documents. Rows must have different ids; rows without an id are kept whole.
@@ -20,6 +21,7 @@ cross documents. Rows must have different ids; rows without an id are kept whole
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ from orderlens.llm.word_hash import mixed
 WIDTH = 400
 GRAM = 192
 CROWD = 500
+#: Windows of crowded anchors are compared in blocks of so many, then in smaller ones.
+STEPS = (36, 6, 1)
 SHARD_BYTES = 2_000_000
 CHUNK = 1 << 22
 STEP, JOIN = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -130,17 +134,50 @@ def search_shard(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["content", "first", "last"], dtype="int64")
 
 
-def _search_crowds(texts: DataFrame) -> DataFrame:
-    """The repeated windows of pieces with a very common anchor."""
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_slots(crowded: DataFrame) -> DataFrame:
+    """Pieces with the slot of their first window. Slots count from the first
+    window that can hold the anchor, so equal windows have equal slots."""
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content, piece in zip(batch["content"], batch["piece"], strict=True):
-                window = run_hashes(np.frombuffer(piece, np.uint8), WIDTH).view(np.int64)
-                yield pd.DataFrame({"window": window, "content": content, "first": np.arange(len(window))})
+            slots = [WIDTH - GRAM - int(np.argmax(run_hashes(np.frombuffer(piece, np.uint8), GRAM).view(np.int64) == anchor))
+                     for anchor, piece in zip(batch["anchor"], batch["piece"], strict=True)]
+            yield batch[["content", "piece"]].assign(first=0, slot=slots)
+
+    return crowded.select("anchor", "content", "piece").mapInPandas(placed, "content long, piece binary, first long, slot long")
+
+
+def _cut_at_slots(parts: DataFrame, step: int) -> DataFrame:
+    """Parts cut into blocks of `step` slots.
 
-    windows = texts.where("crowded").mapInPandas(hashed, "window long, content long, first long")
-    repeated = settled(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"))
-    return windows.join(repeated, "window").select("content", "first", (F.col("first") + 1).alias("last"))
+    `whole` stands for all bytes of a part and `core` for those that each window
+    of its block holds: parts with different cores have no window in common.
+    """
+    low = F.greatest("slot", F.col("block") * step)
+    windows = F.least(F.col("slot") + F.length("piece") - WIDTH + 1, (F.col("block") + 1) * step) - low
+    blocks = F.sequence(F.floor(F.col("slot") / step), F.floor((F.col("slot") + F.length("piece") - WIDTH) / step))
+    cut = (parts.withColumn("block", F.explode(blocks)).withColumn("low", low).withColumn("windows", windows)
+           .select("content", (F.col("first") + F.col("low") - F.col("slot")).alias("first"), F.col("low").alias("slot"), "windows", "block",
+                   F.expr(f"substring(piece, int(low - slot + 1), int(windows + {WIDTH - 1}))").alias("piece")))
+    core = F.expr(f"substring(piece, int((block + 1) * {step} - slot), {WIDTH - step + 1})")
+    return cut.select("content", "first", "slot", "windows", "piece", F.xxhash64("block", core).alias("core"), F.xxhash64("piece").alias("whole"))
+
+
+def _search_crowds(texts: DataFrame) -> DataFrame:
+    """The repeated windows of pieces with a very common anchor.
+
+    Parts that occur twice as a whole repeat entirely. One of each kind is cut
+    further where another kind has the same core, down to single windows.
+    """
+    parts, found = settled(_with_slots(texts.where("crowded"))), []
+    for step in STEPS:
+        cut = _cut_at_slots(parts, step)
+        kinds = settled(cut.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("content", "first", "slot", "piece")).alias("one")))
+        found.append(cut.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
+                     .select("content", "first", (F.col("first") + F.col("windows")).alias("last")))
+        if step > 1:
+            shared = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
+            parts = settled(kinds.join(settled(shared), "core").select("one.*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:

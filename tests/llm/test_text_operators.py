@@ -68,8 +68,8 @@ def test_signatures_of_linked_sets_meet():
                 assert np.intersect1d(a, b).size
 
 
-def test_repeated_text_matches_window_counts(docs):
-    data = [(t or "").encode() for t in TEXTS]
+def check_repeated_text(docs, texts):
+    data = [(t or "").encode() for t in texts]
     width = repeated_text.WIDTH
     seen = Counter(d[k:k + width] for d in data for k in range(len(d) - width + 1))
     found = by_id(repeated_text.remove_repeated_text(docs))
@@ -82,6 +82,19 @@ def test_repeated_text_matches_window_counts(docs):
         assert (found[i]["n_bytes"], found[i]["n_removed"]) == (len(d), sum(gone))
 
 
+def test_repeated_text_matches_window_counts(docs):
+    check_repeated_text(docs, TEXTS)
+
+
+def test_repeated_text_with_common_anchors(spark, monkeypatch):
+    """A passage in many texts, whose surroundings agree for a few bytes or many."""
+    monkeypatch.setattr(repeated_text, "CROWD", 2)
+    passage, before, after = prose(130), prose(60), prose(60)
+    texts = [prose(20) + before[len(before) - RNG.randint(0, 250):] + passage[RNG.choice([0, 0, 90]):] + after[:RNG.randint(0, 250)] + prose(20)
+             for _ in range(40)] + ["ab" * 600, "x" + "ab" * 300, passage[:399], passage[:400]]
+    check_repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), texts)
+
+
 def test_suffix_ranks_match_sorting():
     for _ in range(100):
         codes = [RNG.randint(1, RNG.choice([1, 2, 30])) for _ in range(RNG.randint(1, 50))] + [0]
