@@ -125,6 +125,17 @@ def test_personal_data_is_checked_and_masked(spark):
     assert "[EMAIL]" in masked[1]["text"] and "a.b@" not in masked[1]["text"] and masked[2]["text"] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in sentences made up for the test.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} Please pay", f"to {british} BIC ABCDEF12", f"{british} 2024 1", f"{german} {british} {german}, A", f"{german}0 {british}X"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(df))
+    assert [[texts[i][s["start"]:s["end"]] for s in found[i]["spans"] if s["kind"] == "iban"] for i in range(5)] == [
+        [german], [british], [british], [german, british, german], []]
+    assert by_id(personal_data.mask_personal_data(df))[1]["text"] == "to [IBAN] BIC ABCDEF12"
+
+
 def test_ledger_and_ablation(docs):
     ledger = quality_rules.rule_ledger(docs).cache()
     rows = by_id(ledger)
