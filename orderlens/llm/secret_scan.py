@@ -55,11 +55,15 @@ def transitions(tokens: list[str]) -> np.ndarray:
 
 
 def samples(text: str) -> tuple[list[str], list[str]]:
-    """Random strings and ordinary identifiers of a text."""
+    """Random strings and ordinary identifiers of a text.
+
+    An assigned value of letters only is neither: it may be a word, as in
+    `password: required`.
+    """
     spans = pattern_spans(text)
-    secret = [re.split("[:=\\s\"']+", text[a:b])[-1] for a, _, b in spans]
+    secret = [(k, re.split("[:=\\s\"']+", text[a:b])[-1]) for a, k, b in spans]
     inside = {i for a, _, b in spans for i in range(a, b)}
-    return [s for s in secret if re.search("[0-9]", s)], [m[0] for m in WORD.finditer(text) if m.start() not in inside]
+    return [s for k, s in secret if k or re.search("[0-9]", s)], [m[0] for m in WORD.finditer(text) if m.start() not in inside]
 
 
 def fit_characters(docs: DataFrame, most: int = MAX_TRAINING) -> np.ndarray | None:
@@ -95,7 +99,7 @@ def secret_spans(text: str | None, ratio: np.ndarray | None, least: float = 1.0)
         taken = [(a, b) for a, _, b in spans]
         for m in TOKEN.finditer(text):
             token = m[0]
-            if token.isalpha() or any(a < m.end() and m.start() < b for a, b in taken):
+            if any(a < m.end() and m.start() < b for a, b in taken):
                 continue
             codes = CODES[np.frombuffer(token.encode(), np.uint8)]
             if ratio[codes[:-1] * N + codes[1:]].mean() >= least:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm import (decontaminate, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_text, secret_scan,
                            suffix_array, toxicity, url_filter)
@@ -177,6 +178,19 @@ def test_secrets_and_character_model():
     assert secret_scan.secret_spans(None, None) == []
 
 
+# Made-up credentials: random strings without a name, and named ones to learn from.
+KEYS = ["".join(random.Random(i).choices(secret_scan.ALPHABET[:62], k=24)) for i in range(40)]
+NAMED = " ".join(f"token={k}" for k in KEYS)
+LETTERS = "qZxKvbWnjRtYpLsD"
+ORDINARY = secret_scan.ALPHABET[:62]  # each character has its usual follower
+
+
+def test_random_strings_of_letters_are_found(spark):
+    df = spark.createDataFrame([(1, NAMED + f" {ORDINARY}" * 1000), (2, f"use {LETTERS} or {ORDINARY[:20]}")], "doc_id long, text string")
+    spans = by_id(secret_scan.find_secrets(df))[2]["spans"]
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("random", 4, 20)]
+
+
 def test_models_learn_planted_words(spark):
     rows = [(i, prose(40) + (" vile scum" if i % 4 == 0 else "") + (" spam offer" * 3 if i % 3 == 0 else ""), "s", 0) for i in range(400)]
     df = spark.createDataFrame(rows, SCHEMA)
