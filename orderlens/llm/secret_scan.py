@@ -6,9 +6,10 @@ words of the same texts are samples of ordinary identifiers. Two first-order
 Markov models of characters are trained on them, and a further token is reported
 when its log-likelihood ratio, per character, is above `least`.
 
-Training reads about `MAX_TRAINING` documents at the most, chosen by a hash of
-the id. Positions count code points. NULL counts as an empty text, repeated rows
-are scanned alike, and a corpus without samples of either kind adds no spans.
+Training counts the character pairs of all documents, so that rare samples count
+in a corpus of any size. Positions count code points. NULL counts as an empty
+text, repeated rows are scanned alike, and a corpus without samples of either
+kind adds no spans.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TRAINING = 50_000
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 N = len(ALPHABET) + 1
 CODES = np.full(256, N - 1, np.int64)
@@ -47,11 +47,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def transitions(tokens: list[str]) -> np.ndarray:
     """How often each character follows each other one within the tokens."""
-    counts = np.zeros(N * N)
-    for token in tokens:
-        codes = CODES[np.frombuffer(token.encode("ascii", "replace"), np.uint8)]
-        counts += np.bincount(codes[:-1] * N + codes[1:], minlength=N * N)
-    return counts
+    data = np.frombuffer("\n".join(tokens).encode("ascii", "replace"), np.uint8)
+    codes, apart = CODES[data], data == ord("\n")
+    return np.bincount((codes[:-1] * N + codes[1:])[~apart[:-1] & ~apart[1:]], minlength=N * N)
 
 
 def samples(text: str) -> tuple[list[str], list[str]]:
@@ -62,11 +60,13 @@ def samples(text: str) -> tuple[list[str], list[str]]:
     """
     spans = pattern_spans(text)
     secret = [(k, re.split("[:=\\s\"']+", text[a:b])[-1]) for a, k, b in spans]
+    if not spans:
+        return [], WORD.findall(text)
     inside = {i for a, _, b in spans for i in range(a, b)}
     return [s for k, s in secret if k or re.search("[0-9]", s)], [m[0] for m in WORD.finditer(text) if m.start() not in inside]
 
 
-def fit_characters(docs: DataFrame, most: int = MAX_TRAINING) -> np.ndarray | None:
+def fit_characters(docs: DataFrame) -> np.ndarray | None:
     """Log-likelihood ratio, random over ordinary, of each character pair."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, N * N))
@@ -78,9 +78,8 @@ def fit_characters(docs: DataFrame, most: int = MAX_TRAINING) -> np.ndarray | No
         kind, pair = np.nonzero(total)
         yield pd.DataFrame({"kind": kind, "pair": pair, "n": total[kind, pair]})
 
-    share = min(1.0, most / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    rows = chosen.mapInPandas(counted, "kind int, pair int, n double").groupBy("kind", "pair").agg(F.sum("n").alias("n")).collect()
+    rows = (docs.select("text").mapInPandas(counted, "kind int, pair int, n double")
+            .groupBy("kind", "pair").agg(F.sum("n").alias("n")).collect())
     total = np.zeros((2, N, N))
     for r in rows:  # at most 2 x 69 x 69
         total[r["kind"], r["pair"] // N, r["pair"] % N] = r["n"]
@@ -107,9 +106,9 @@ def secret_spans(text: str | None, ratio: np.ndarray | None, least: float = 1.0)
     return [(KINDS[k], a, b) for a, k, b in sorted(spans)]
 
 
-def find_secrets(docs: DataFrame, most: int = MAX_TRAINING) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and spans (kind, start, end) of every document."""
-    ratio = fit_characters(docs, most)
+    ratio = fit_characters(docs)
 
     @F.pandas_udf("array<struct<kind:string,start:bigint,end:bigint>>")
     def spans(text: pd.Series) -> pd.Series:

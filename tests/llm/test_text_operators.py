@@ -191,6 +191,13 @@ def test_random_strings_of_letters_are_found(spark):
     assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("random", 4, 20)]
 
 
+def test_one_document_with_samples_is_enough(spark):
+    key = "x7Qp2LmZ9vTk4RbW8sYd"
+    text = F.when(F.col("id") == 5, NAMED).when(F.col("id") == 6, f"use {key}").otherwise(ORDINARY)
+    found = secret_scan.find_secrets(spark.range(400_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert [s["kind"] for s in found.where("doc_id = 6").first()["spans"]] == ["random"]
+
+
 def test_models_learn_planted_words(spark):
     rows = [(i, prose(40) + (" vile scum" if i % 4 == 0 else "") + (" spam offer" * 3 if i % 3 == 0 else ""), "s", 0) for i in range(400)]
     df = spark.createDataFrame(rows, SCHEMA)
