@@ -1,7 +1,7 @@
 """Path-template tree: judge urls by the templates that their paths follow.
 
 Fixed rules decide the urls they fit. The others are judged by the method: per
-host, a path is read level by level; a segment that few of the host's pages
+host, a path is read level by level to its end; a segment that few of the host's pages
 share is variable and becomes a wildcard. The rules' verdicts label the
 templates. Branches of a host whose block rates are alike are merged, so that a
 thin branch borrows the evidence of its kind; a template is rejected when its
@@ -15,6 +15,7 @@ any other. Repeated rows get the same verdict. Only page_id and url are read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,29 +51,36 @@ def _first_rule(rules: list[UrlRule], value) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _levels(depth: int) -> list[Column]:
-    """The first segments of the path; '' where it has fewer. Numbers and long
-    codes with digits are variable whatever their count."""
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    out = []
-    for k in range(depth):
-        part = F.coalesce(F.get(parts, F.lit(k)), F.lit(""))
-        out.append(F.when(part.rlike("^[0-9]+$") | (part.rlike("[0-9]") & (F.length(part) >= 12)), "*").otherwise(part))
-    return out
-
-
-def template_verdicts(labelled: DataFrame, depth: int, min_pages: int, prior: float, reject_at: float) -> DataFrame:
-    """One row per host and raw path levels (s0, s1, ...): template, purity."""
-    raw = [f"s{k}" for k in range(depth)]
-    tree = settled(labelled.groupBy("host", *raw).agg(
-        F.count(F.lit(1)).alias("n"), F.count("label").alias("n_labels"), F.sum(F.coalesce("label", F.lit(0))).alias("n_block"))
-        .withColumn("template", F.lit("")))
-    for s in raw:
-        common = (tree.groupBy("host", "template", s).agg(F.sum("n").alias("pages"))
-                  .where((F.col("pages") >= min_pages) | (F.col(s) == "")).select("host", "template", s, F.lit(True).alias("fixed")))
-        tree = settled(tree.join(common, ["host", "template", s], "left").withColumn(
-            "template", F.when(F.col(s) == "", F.col("template"))
-            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("fixed"), F.col(s)).otherwise("*")))).drop("fixed"))
+def _levels(path: Column) -> Column:
+    """The segments of a path. Numbers and long codes with digits are variable
+    whatever their count."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(
+        s.rlike("^[0-9]+$") | (s.rlike("[0-9]") & (F.length(s) >= 12)), "*").otherwise(s))
+
+
+def _with_templates(paths: DataFrame, min_pages: int) -> DataFrame:
+    """The rows (host, levels, n pages) with their templates, grown level by level."""
+    rest, grown, level = paths.withColumn("template", F.lit("")), [], 0
+    while True:
+        grown.append(rest.where(F.size("levels") <= level))
+        rest = rest.where(F.size("levels") > level)
+        if rest.groupBy("host", "template").agg(F.sum("n").alias("pages")).where(F.col("pages") >= min_pages).isEmpty():
+            break
+        rest = rest.withColumn("segment", F.get("levels", F.lit(level)))
+        common = (rest.groupBy("host", "template", "segment").agg(F.sum("n").alias("pages"))
+                  .where(F.col("pages") >= min_pages).select("host", "template", "segment", F.lit(True).alias("fixed")))
+        rest = settled(rest.join(common, ["host", "template", "segment"], "left").withColumn(
+            "template", F.concat("template", F.lit("/"), F.when(F.col("fixed"), F.col("segment")).otherwise("*"))).drop("segment", "fixed"))
+        level += 1
+    # No template has enough pages left for a common segment: all others are variable.
+    grown.append(rest.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("levels") - level))))
+    return reduce(DataFrame.unionByName, grown)
+
+
+def template_verdicts(labelled: DataFrame, min_pages: int, prior: float, reject_at: float) -> DataFrame:
+    """One row per host and path levels: template, purity and rejected."""
+    tree = settled(_with_templates(settled(labelled.groupBy("host", "levels").agg(
+        F.count(F.lit(1)).alias("n"), F.count("label").alias("n_labels"), F.sum(F.coalesce("label", F.lit(0))).alias("n_block"))), min_pages))
 
     def smooth(blocked: str, labels: str, toward: Column) -> Column:
         return (F.col(blocked) + prior * toward) / (F.col(labels) + prior)
@@ -94,20 +102,19 @@ def template_verdicts(labelled: DataFrame, depth: int, min_pages: int, prior: fl
     rates = settled(branches.join(merged, ["host", "kind"]).select("host", "branch", "kind_rate"))
     judged = settled(templates.join(rates, ["host", "branch"])
                      .select("host", "template", smooth("n_block", "n_labels", F.col("kind_rate")).alias("purity")))
-    return (tree.select("host", "template", *raw).join(judged, ["host", "template"])
+    return (tree.select("host", "template", "levels").join(judged, ["host", "template"])
             .withColumn("rejected", F.col("purity") >= reject_at))
 
 
-def filter_urls(pages: DataFrame, rules: list[UrlRule], depth: int = 3, min_pages: int = 20, prior: float = 10.0,
+def filter_urls(pages: DataFrame, rules: list[UrlRule], min_pages: int = 20, prior: float = 10.0,
                 reject_at: float = 0.8) -> DataFrame:
     """page_id, host, path, rule, verdict, template and purity of every page."""
     host, path = url_parts(F.col("url"))
-    raw = [f"s{k}" for k in range(depth)]
     urls = (pages.select("page_id", host.alias("host"), path.alias("path"))
             .withColumns({"rule": _first_rule(rules, lambda r: r.text), "ruled": _first_rule(rules, lambda r: r.verdict)})
-            .withColumns(dict(zip(raw, _levels(depth), strict=True)))
+            .withColumn("levels", _levels(F.col("path")))
             .withColumn("label", F.when(F.col("ruled") == "block", 1).when(F.col("ruled") == "allow", 0)))
-    verdicts = settled(template_verdicts(urls, depth, min_pages, prior, reject_at))
-    return urls.join(verdicts, ["host", *raw], "left").select(
+    verdicts = settled(template_verdicts(urls, min_pages, prior, reject_at))
+    return urls.join(verdicts, ["host", "levels"], "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template", "purity")

@@ -170,6 +170,16 @@ def test_url_rules_and_templates(spark):
     assert got[4][2:] == ("com/de/", "block")
 
 
+def test_long_paths_have_templates_of_their_own(spark):
+    """Thin first segments, blocked and allowed, whose paths differ in length."""
+    urls = [f"http://a.com/{lang}{i}/x/y{tail}" for i in range(60) for lang, tail in (("de", ""), ("fr", "/z/w"), ("it", ""), ("it", "/z/w"))]
+    rules = [url_filter.UrlRule(v, "a.com", f"/{lang}") for v, lang in (("block", "de"), ("allow", "fr"))]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r for r in url_filter.filter_urls(df, rules, prior=1.0).collect()}
+    assert {(r["template"], r["path"].count("/")) for r in got.values()} == {("/*/x/y", 3), ("/*/x/y/z/w", 5)}
+    assert got[0]["purity"] > got[1]["purity"]
+
+
 def test_secrets_and_character_model():
     # Made-up credentials.
     text = 'api_key: "abc123def456" token=short'.replace("short", "s1") + " AKIA" + "A1" * 8 + " " + "0f" * 12
