@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import settled
+from orderlens.llm.text import numbered, settled, written
 from orderlens.llm.word_hash import gram_hashes, mixed, word_hashes
 from orderlens.operators.components import connected_components
 
@@ -259,6 +259,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_representatives(docs: DataFrame) -> DataFrame:
-    """One document of each group, with its own columns."""
-    gone = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(settled(gone), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, that of the smallest id, with its own columns.
+
+    Every row counts by itself, whether it has an id, shares one or has none.
+    Texts without words are in no group; of those with the same id one is kept.
+    """
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    alone = F.col("n_shingles") == 0
+    firsts = (groups.join(rows.select("_row", "doc_id"), "_row")
+              .groupBy(F.when(alone, F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("_row")))).alias("alone"),
+                       F.when(~alone, F.col("component_id")).alias("group"))
+              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(written(firsts), "_row", "left_semi").select(docs.columns)

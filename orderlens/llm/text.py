@@ -72,3 +72,8 @@ def written(df: DataFrame) -> DataFrame:
     with _shuffles_dropped(df.sparkSession):
         df.select("*").write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows with `_row`, a number of their own, stored so that it stays."""
+    return written(df.withColumn("_row", F.monotonically_increasing_id()))

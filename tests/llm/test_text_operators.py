@@ -57,6 +57,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert smallest[6] == 4 and near_duplicates.keep_representatives(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    other, third = prose(50), prose(50)
+    rows = [(1, BASE), (2, other), (2, other), (3, BASE), (3, third), (None, BASE), (None, LONG), (None, LONG), (4, ""), (4, ""), (None, None)]
+    kept = near_duplicates.keep_representatives(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, BASE), (2, other), (3, third), (None, LONG), (4, ""), (None, None)], key=str)
+
+
 def test_signatures_of_linked_sets_meet():
     rng = np.random.default_rng(2)
     for n in (3, 4, 9, 40, 300):
