@@ -39,7 +39,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents until the sources have their target weights."""
-    return mixing.repeat_documents(docs, mixing.mix_sources(docs, SOURCE_WEIGHTS))
+    return mixing.repeat_documents(docs, SOURCE_WEIGHTS)
 
 
 STAGES = [

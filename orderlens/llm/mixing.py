@@ -12,10 +12,10 @@ has undecided is settled from the largest document down, each one making up for
 the words that the ones before it missed. A source ends near its target by the
 size of a small document.
 
-Random choices are hashes of the document ids, so reruns agree. NULL is a source
-like any other, sorted last. Documents without words are never repeated or
-dropped: they count as one copy of nothing. Rows that share an id are rounded
-one by one.
+Random choices are hashes of the document ids, so reruns agree; where an id is
+NULL, the row's number stands for it. NULL is a source like any other, sorted
+last. Documents without words are never repeated or dropped: they count as one
+copy of nothing. Rows that share an id are rounded one by one.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import settled, split_words, written
+from orderlens.llm.text import numbered, settled, split_words, written
 
 GROUP = 64
-ITEM = "struct<doc_id:bigint,size:bigint,p:double,whole:int>"
+#: `key` is what random choices hash.
+ITEM = "struct<key:bigint,size:bigint,p:double,whole:int,row:bigint,doc_id:bigint>"
 
 
 def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataFrame:
@@ -55,11 +56,12 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
 
 def _chance(a: Column, b: Column, seed: int) -> Column:
     """A number in [0, 1) that depends on two documents and the seed."""
-    return F.pmod(F.xxhash64(F.lit(seed), a["doc_id"], b["doc_id"]), F.lit(1 << 30)) / float(1 << 30)
+    return F.pmod(F.xxhash64(F.lit(seed), a["key"], b["key"]), F.lit(1 << 30)) / float(1 << 30)
 
 
 def _item(x: Column, p: Column) -> Column:
-    return F.struct(x["doc_id"].alias("doc_id"), x["size"].alias("size"), p.alias("p"), x["whole"].alias("whole"))
+    return F.struct(x["key"].alias("key"), x["size"].alias("size"), p.alias("p"), x["whole"].alias("whole"),
+                    x["row"].alias("row"), x["doc_id"].alias("doc_id"))
 
 
 def _pair(a: Column, b: Column, seed: int) -> Column:
@@ -106,9 +108,9 @@ def _settle(items: Column) -> Column:
                        start, lambda acc, s: step(acc, s["x"]))["done"]
 
 
-def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 7) -> DataFrame:
-    """doc_id, source, size, source_size, target and copies of every document."""
-    sized = docs.select("doc_id", "source", F.size(split_words(F.col("text"))).cast("long").alias("size"))
+def _mix_rows(rows: DataFrame, weights: list[float], most: float, seed: int) -> DataFrame:
+    """What `mix_sources` returns, and the `_row` of every document."""
+    sized = rows.select("_row", "doc_id", "source", F.size(split_words(F.col("text"))).cast("long").alias("size"))
     sized = settled(sized)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     targets = source_targets(totals.drop("docs"), weights, most)
@@ -118,13 +120,14 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
               .join(shares, ["source", "known"]))
     whole = F.when(F.col("size") > 0, F.floor("share")).otherwise(1).cast("int")
     p = F.when(F.col("size") > 0, F.col("share") - F.floor("share")).otherwise(0.0)
-    items = wanted.select("source", "known", F.struct("doc_id", "size", p.alias("p"), whole.alias("whole")).cast(ITEM).alias("item"))
+    items = wanted.select("source", "known", F.struct(
+        F.coalesce("doc_id", "_row").alias("key"), "size", p.alias("p"), whole.alias("whole"), F.col("_row").alias("row"), "doc_id").cast(ITEM).alias("item"))
     done = [items.where("item.p = 0")]
 
     # Each level divides the number of groups by GROUP, down to one.
     groups = max(1, -(-sized.count() // GROUP))
     rest = (items.where("item.p > 0").withColumn("band", F.floor(F.log2("item.size")).cast("int"))
-            .withColumn("at", F.pmod(F.xxhash64(F.lit(seed), "item.doc_id"), F.lit(groups))))
+            .withColumn("at", F.pmod(F.xxhash64(F.lit(seed), "item.key"), F.lit(groups))))
     while True:
         level = settled(rest.groupBy("source", "known", "band", "at").agg(
             _round_group(F.array_sort(F.collect_list("item")), seed).alias("r")))
@@ -140,11 +143,17 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     for more in done[1:]:
         decided = decided.unionByName(more)
     return (decided.join(shares, ["source", "known"])
-            .select("item.doc_id", F.when(F.col("known"), F.col("source")).alias("source"), "item.size", "source_size", "target",
+            .select(F.col("item.row").alias("_row"), "item.doc_id", F.when(F.col("known"), F.col("source")).alias("source"), "item.size", "source_size", "target",
                     (F.col("item.whole") + F.col("item.p")).cast("int").alias("copies")))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents with their own columns, each as often as the mix takes it."""
-    copies = mix.select("doc_id", F.col("copies").alias("_copies")).where("_copies > 0").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 7) -> DataFrame:
+    """doc_id, source, size, source_size, target and copies of every document."""
+    return _mix_rows(docs.withColumn("_row", F.monotonically_increasing_id()), weights, most, seed).drop("_row")
+
+
+def repeat_documents(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 7) -> DataFrame:
+    """The documents with their own columns, each row as often as the mix takes it."""
+    rows = numbered(docs)
+    copies = written(_mix_rows(rows, weights, most, seed).select("_row", F.col("copies").alias("_copies")).where("_copies > 0"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)

@@ -166,6 +166,19 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert all(abs(taken[s] - target[s]) <= 60 for s in target)
 
 
+def test_rows_are_repeated_by_their_own_copies(spark):
+    """Rows without an id, and rows that share one, count like any other."""
+    rows = [(None if i % 2 else i % 50, f"t{i} " + prose(RNG.randint(1, 60)), "ab"[i % 3 == 0], 0) for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    target = {r["source"]: r["target"] for r in mixing.mix_sources(df, [5, 1]).collect()}
+    taken, copies = Counter(), Counter()
+    for r in mixing.repeat_documents(df, [5, 1]).collect():
+        taken[r["source"]] += len(r["text"].split())
+        copies[r["source"], r["text"]] += 1
+    assert all(abs(taken[s] - target[s]) <= 61 for s in target)
+    assert all(max(n) - min(n) <= 1 for n in ([k for (s, _), k in copies.items() if s == source] for source in target))
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no scheme", "http://A.Example.org/es/1?x", "https://example.org?q", "http://b.com/de/"]
     urls += [f"http://shop.com/{'de' if i % 2 else 'en'}/{i}" for i in range(100)]
