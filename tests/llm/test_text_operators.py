@@ -121,6 +121,17 @@ def test_decontamination_finds_windows_and_short_items(spark, docs):
     assert cut[7]["text"].split() == LONG.split()[:50] + LONG.split()[65:] and cut[4]["text"] == BASE and cut[0]["text"] is None
 
 
+def test_contaminated_rows_without_an_id(spark):
+    tests = spark.createDataFrame([(1, BASE)], "item_id long, text string")
+    rows = [(None, BASE), (None, "clean"), (None, None), (3, BASE), (3, "other"), (3, BASE)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    report = decontaminate.contamination(df, tests).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], r["contaminated"]) for r in report) == [
+        (0, 0, 0, False), (0, 1, 0, False), (0, 200, 200, True), (3, 1, 0, False), (3, 200, 200, True), (3, 200, 200, True)]
+    assert sorted(map(str, (r["text"] for r in decontaminate.remove_contaminated(df, tests).collect()))) == ["None", "clean", "other"]
+    assert decontaminate.find_hits(df, tests, max_broadcast=0).count() == decontaminate.find_hits(df, tests).count() == 2
+
+
 def test_personal_data_is_checked_and_masked(spark):
     # Addresses and numbers made up for the test; the card and account numbers are published examples.
     text = "é mail a.b@c.example.org, 10.0.0.256 10.0.0.1 card 4111 1111 1111 1111 4111 1111 1111 1112x +1 (555) 010-9999 GB82 WEST 1234 5698 7654 32"
