@@ -11,11 +11,14 @@ what links connect. The steps, none of which drops a link:
 3. The rest is indexed by prefixes. Shingles are ordered from rare to frequent.
    The prefix holds as many as must include a shared one: a rare shingle is a
    signature by itself, while frequent ones, whose lists would be long, are
-   signatures in pairs, for which the prefix is longer.
-4. In each signature's list every class meets the list's smallest one, its
-   leader. Classes that link to their leader need no further test among each
-   other; each of the others is compared with all that met the same leader, in
-   blocks of bounded size.
+   signatures in pairs and very frequent ones in threes, for which the prefix is
+   longer.
+4. In each signature's list every class meets the list's leader, the one with the
+   fewest shingles of its own: among edited copies, the text that they were made
+   from. Classes that link to their leader need no further test among each other.
+   Of the others, those with too many shingles of their own to link with a class
+   as large as the smallest that met the leader are done; the rest are compared
+   with all that met it, in blocks of bounded size.
 
 NULL texts and texts without words have an empty set and link with nothing; a
 text of fewer than `SHINGLE` words is one shingle. Rows that share a doc_id are
@@ -38,12 +41,15 @@ from orderlens.operators.components import connected_components
 
 SHINGLE = 5
 SHARE = 75
-#: Shingles in more classes than this are indexed in pairs.
+#: Shingles in more classes than these are indexed in pairs and in threes.
 FREQUENT = 64
+VERY_FREQUENT = 1024
 #: The first test reads the shingles whose hashes are below this: 40 percent.
 PROBE = np.uint64(2**64 * 2 // 5)
 #: Shingles on either side that one task compares with each other at the most.
 BLOCK = 4_000_000
+#: Comparisons of two classes in one block at the most: a few seconds of work.
+COMPARISONS = 1_000_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -112,9 +118,10 @@ def signatures(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The index entries of a set, given how many sets hold each shingle.
 
     Frequent shingles are dealt into cells by their hash; a cell with c of them
-    in the prefix gives all pairs, and keeps a shared pair unless c - 1 of them
-    are missed. The number of cells depends on the size band, and a set is
-    indexed for every band that a linked set can be in.
+    in the prefix gives all combinations of k (two, or three of the very frequent
+    ones), and keeps a shared one unless c - k + 1 of them are missed. The number
+    of cells depends on the size band, and a set is indexed for every band that a
+    linked set can be in.
     """
     order = np.lexsort((tokens, np.where(counts > FREQUENT, FREQUENT + 1, counts)))
     tokens, counts = tokens[order], counts[order]
@@ -123,16 +130,18 @@ def signatures(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     need -= min(need, rare)
     for band in _bands(len(tokens)) if need else ():
         n_cells = max(1, 2 ** band // 16)
-        cells: dict[int, list[np.uint64]] = {}
+        cells: dict[tuple[int, int], list[np.uint64]] = {}
         left = need
-        for token, cell in zip(tokens[rare:], (tokens[rare:] >> np.uint64(7)) % np.uint64(n_cells), strict=True):
+        for token, n, cell in zip(tokens[rare:], counts[rare:], (tokens[rare:] >> np.uint64(7)) % np.uint64(n_cells), strict=True):
             if not left:
                 break
-            held = cells.setdefault(int(cell), [])
-            left -= bool(held)
+            k = 3 if n > VERY_FREQUENT else 2
+            held = cells.setdefault((k, int(cell)), [])
+            left -= len(held) >= k - 1
             held.append(token)
-        pairs = np.array([p for held in cells.values() for p in combinations(held, 2)], np.uint64).reshape(-1, 2)
-        found.append(mixed(mixed(pairs[:, 0]) + pairs[:, 1] + np.uint64(band)))
+        for k in (2, 3):
+            combined = np.array([c for (size, _), held in cells.items() if size == k for c in combinations(held, k)], np.uint64).reshape(-1, k)
+            found.append(gram_hashes(combined.T, k)[0] + np.uint64(band) if len(combined) else combined[:, 0])
     return np.unique(np.concatenate(found))
 
 
@@ -191,41 +200,45 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, found = [], []
-            for own, tokens, shared_tokens in zip(batch["set_id"], batch["tokens"], batch["shared"], strict=True):
-                tokens = np.asarray(tokens, np.int64)
+            ids, found, alone = [], [], []
+            for own, tokens, shared_tokens, held_by in batch.itertuples(index=False):
                 counts = np.ones(len(tokens), np.int64)
-                pairs = np.array([(s["token"], s["n"]) for s in shared_tokens], np.int64).reshape(-1, 2)
-                order = np.argsort(tokens)
-                counts[order[np.searchsorted(tokens, pairs[:, 0], sorter=order)]] = pairs[:, 1]
-                if (counts == 1).sum() <= slack(len(tokens)):
+                counts[np.searchsorted(tokens, shared_tokens)] = held_by
+                single = int((counts == 1).sum())
+                if single <= slack(len(tokens)):
                     marks = signatures(tokens.view(np.uint64), counts)
                     ids.append(np.full(len(marks), own))
+                    alone.append(np.full(len(marks), single))
                     found.append(marks.view(np.int64))
             if ids:
-                yield pd.DataFrame({"set_id": np.concatenate(ids), "mark": np.concatenate(found)})
+                yield pd.DataFrame({"set_id": np.concatenate(ids), "own": np.concatenate(alone), "mark": np.concatenate(found)})
 
-    marks = settled(bags.join(common, "set_id").mapInPandas(indexed, "set_id long, mark long"))
-    leaders = settled(marks.groupBy("mark").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-                      .where("leader < last").select("mark", "leader"))
-    met = settled(marks.join(leaders, "mark").where("set_id <> leader").select("leader", "set_id").distinct())
+    lists = bags.join(common, "set_id").select("set_id", "tokens", F.col("shared.token"), F.col("shared.n"))
+    marks = settled(lists.mapInPandas(indexed, "set_id long, own long, mark long"))
+    leaders = settled(marks.groupBy("mark").agg(F.min(F.struct("own", "set_id"))["set_id"].alias("leader"), F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("mark", "leader"))
+    met = settled(marks.join(leaders, "mark").where("set_id <> leader").select("leader", "set_id", "own").distinct())
 
     size = F.size("tokens")
     both = F.size(F.array_intersect("tokens", "of_leader"))
     tested = settled(met.join(bags, "set_id").join(bags.select(F.col("set_id").alias("leader"), F.col("tokens").alias("of_leader")), "leader")
-                     .select("leader", "set_id", size.alias("n"), (100 * both >= SHARE * (size + F.size("of_leader") - both)).alias("joined")))
-    groups = (tested.groupBy("leader").agg(F.sum(F.when(~F.col("joined"), F.col("n"))).alias("open_tokens"), F.sum("n").alias("all_tokens"),
-                                           F.count(F.lit(1)).alias("members"), F.count_if(~F.col("joined")).alias("open"))
-              .where("open_tokens > 0 and members > 1")
-              # Up to a thousand blocks of some 5,000 comparisons; beyond that they grow up to what fits in memory.
-              .withColumn("blocks", F.greatest(F.least(F.lit(1000.0), F.col("members") * F.col("open") / 5000),
-                                               F.col("open_tokens") / BLOCK * F.col("all_tokens") / BLOCK, F.lit(1.0)))
-              .withColumn("rows", F.ceil(F.sqrt(F.col("blocks") * F.col("open") / F.col("members"))))
+                     .select("leader", "set_id", "own", size.alias("n"), (100 * both >= SHARE * (size + F.size("of_leader") - both)).alias("joined")))
+    least = settled(tested.groupBy("leader").agg(F.min("n").alias("least"), F.count_if(~F.col("joined")).alias("open")).where("open > 0"))
+    # What a set shares with one of at least `smallest` shingles must reach this part of both sizes.
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * SHARE / 100))
+    possible = (F.col("n") - F.col("own")) * (100 + SHARE) >= SHARE * (F.col("n") + smallest)
+    tested_open = tested.join(least, "leader").withColumn("asks", ~F.col("joined") & possible)
+    groups = (tested_open.groupBy("leader").agg(F.sum(F.when(F.col("asks"), F.col("n"))).alias("asking_tokens"), F.sum("n").alias("all_tokens"),
+                                                F.count(F.lit(1)).alias("members"), F.count_if("asks").alias("asking"))
+              .where("asking > 0 and members > 1")
+              .withColumn("blocks", F.greatest(F.col("members") * F.col("asking") / COMPARISONS,
+                                               F.col("asking_tokens") / BLOCK * F.col("all_tokens") / BLOCK, F.lit(1.0)))
+              .withColumn("rows", F.ceil(F.sqrt(F.col("blocks") * F.col("asking") / F.col("members"))))
               .select("leader", "rows", F.ceil(F.col("blocks") / F.col("rows")).alias("columns")))
-    placed = tested.join(settled(groups), "leader")
+    placed = tested_open.join(settled(groups), "leader")
     row, column = F.pmod(F.xxhash64("set_id"), F.col("rows")), F.pmod(F.xxhash64("set_id"), F.col("columns"))
     every = placed.withColumns({"column": column, "open": F.lit(False), "row": F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))})
-    asking = placed.where(~F.col("joined")).withColumns(
+    asking = placed.where("asks").withColumns(
         {"row": row, "open": F.lit(True), "column": F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1))})
     names = ["leader", "row", "column", "open", "joined", "set_id"]
     blocks = every.select(names).unionByName(asking.select(names))

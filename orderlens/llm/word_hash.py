@@ -13,7 +13,7 @@ import xxhash
 class WordHashes(dict):
     """Hashes by word, remembered within a worker up to `most` words."""
 
-    most = 1_000_000
+    most = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.most:

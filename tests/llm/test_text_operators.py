@@ -64,11 +64,30 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, BASE), (2, other), (3, third), (None, LONG), (4, ""), (None, None)], key=str)
 
 
+def test_edited_copies_of_one_text_match_all_pairs(spark):
+    """Copies with one to twelve changed words: some link only through others, some with none."""
+    rng, rows = random.Random(7), []
+    for i in range(160):
+        words = BASE.split()
+        for k in rng.sample(range(len(words)), 1 + i % 12):
+            words[k] = f"new{rng.randrange(900)}"
+        rows.append((i, " ".join(words[:len(words) - i % 5 * 8])))
+    sets = [{tuple(w[a:a + 5]) for a in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    smallest = list(range(len(sets)))
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["component_id"] for i in range(len(sets))] == smallest
+    assert 1 < len(set(smallest)) < len(sets)
+
+
 def test_signatures_of_linked_sets_meet():
     rng = np.random.default_rng(2)
     for n in (3, 4, 9, 40, 300):
         common = rng.integers(1, 2**63, n, dtype=np.uint64)
-        counts = {int(t): int(c) for t, c in zip(common, rng.choice([2, 70, 500], n), strict=True)}
+        counts = {int(t): int(c) for t, c in zip(common, rng.choice([2, 70, 500, 5000], n), strict=True)}
         for lost in range(near_duplicates.slack(n) + 1):
             part = np.sort(common[lost:])
             if 100 * len(part) >= 75 * n:
