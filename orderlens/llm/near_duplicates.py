@@ -13,12 +13,7 @@ what links connect. The steps, none of which drops a link:
    signature by itself, while frequent ones, whose lists would be long, are
    signatures in pairs and very frequent ones in threes, for which the prefix is
    longer.
-4. In each signature's list every class meets the list's leader, the one with the
-   fewest shingles of its own: among edited copies, the text that they were made
-   from. Classes that link to their leader need no further test among each other.
-   Of the others, those with too many shingles of their own to link with a class
-   as large as the smallest that met the leader are done; the rest are compared
-   with all that met it, in blocks of bounded size.
+4. Classes that share a signature are compared (`set_links`).
 
 NULL texts and texts without words have an empty set and link with nothing; a
 text of fewer than `SHINGLE` words is one shingle. Rows that share a doc_id are
@@ -35,9 +30,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.set_links import find_links, name_groups, set_id
 from orderlens.llm.text import numbered, settled, written
-from orderlens.llm.word_hash import gram_hashes, mixed, word_hashes
-from orderlens.operators.components import connected_components
+from orderlens.llm.word_hash import gram_hashes, word_hashes
 
 SHINGLE = 5
 SHARE = 75
@@ -46,10 +41,6 @@ FREQUENT = 64
 VERY_FREQUENT = 1024
 #: The first test reads the shingles whose hashes are below this: 40 percent.
 PROBE = np.uint64(2**64 * 2 // 5)
-#: Shingles on either side that one task compares with each other at the most.
-BLOCK = 4_000_000
-#: Comparisons of two classes in one block at the most: a few seconds of work.
-COMPARISONS = 1_000_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -63,14 +54,6 @@ def slack(n: int | np.ndarray) -> int | np.ndarray:
     return n - -(-SHARE * n // 100)
 
 
-def set_id(tokens: np.ndarray) -> int:
-    """One number for a whole set."""
-    if not len(tokens):
-        return 0
-    spread = mixed(tokens ^ np.uint64(0x5851F42D4C957F2D))
-    return int(mixed(np.array([spread.sum() + np.uint64(len(tokens)), np.bitwise_xor.reduce(spread)])).view(np.int64).sum())
-
-
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, set_id and n_shingles of every row."""
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,45 +128,6 @@ def signatures(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def overlaps(x: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many of the sorted shingles x each of the concatenated sets holds."""
-    at = np.minimum(np.searchsorted(x, tokens), len(x) - 1)
-    return np.add.reduceat((x[at] == tokens).astype(np.int64), starts)
-
-
-def _linked(common: np.ndarray, a: int, b: np.ndarray) -> np.ndarray:
-    return 100 * common >= SHARE * (a + b - common)
-
-
-def compare_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the block's open classes and all its classes.
-
-    Links that connect nothing new within the block are left out, and a link to
-    a class that is joined to the leader is given as one to the leader.
-    """
-    leader = rows["leader"].iloc[0] if len(rows) else 0
-    rows = rows.drop_duplicates(["set_id", "open"])
-    every = rows[~rows["open"]].reset_index(drop=True)
-    asking = rows[rows["open"]]
-    if not len(every) or not len(asking):
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    sets = [np.asarray(s, np.int64) for s in every["tokens"]]
-    sizes = np.array([len(s) for s in sets])
-    starts, tokens, ids = np.concatenate([[0], np.cumsum(sizes)[:-1]]), np.concatenate(sets), every["set_id"].to_numpy()
-    group = np.where(every["joined"], -1, np.arange(len(every)))
-    place = {s: i for i, s in enumerate(ids)}
-    links = []
-    for own, x in zip(asking["set_id"], asking["tokens"], strict=True):
-        x = np.asarray(x, np.int64)
-        near = np.flatnonzero(_linked(overlaps(x, tokens, starts), len(x), sizes) & (ids != own))
-        _, first = np.unique(group[near], return_index=True)
-        links += [(own, leader if group[near[i]] < 0 else ids[near[i]]) for i in first]
-        if len(near):  # x connects them all, and itself if it is among them
-            joined = [*group[near], *([group[place[own]]] if own in place else [])]
-            group[np.isin(group, joined)] = min(joined)
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """a, b: pairs of linked sets that connect all that links connect."""
     likely = settled(_with_partners(sets, _tokens(docs)))
@@ -215,60 +159,14 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     lists = bags.join(common, "set_id").select("set_id", "tokens", F.col("shared.token"), F.col("shared.n"))
     marks = settled(lists.mapInPandas(indexed, "set_id long, own long, mark long"))
-    leaders = settled(marks.groupBy("mark").agg(F.min(F.struct("own", "set_id"))["set_id"].alias("leader"), F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").select("mark", "leader"))
-    met = settled(marks.join(leaders, "mark").where("set_id <> leader").select("leader", "set_id", "own").distinct())
-
-    size = F.size("tokens")
-    both = F.size(F.array_intersect("tokens", "of_leader"))
-    tested = settled(met.join(bags, "set_id").join(bags.select(F.col("set_id").alias("leader"), F.col("tokens").alias("of_leader")), "leader")
-                     .select("leader", "set_id", "own", size.alias("n"), (100 * both >= SHARE * (size + F.size("of_leader") - both)).alias("joined")))
-    least = settled(tested.groupBy("leader").agg(F.min("n").alias("least"), F.count_if(~F.col("joined")).alias("open")).where("open > 0"))
-    # What a set shares with one of at least `smallest` shingles must reach this part of both sizes.
-    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * SHARE / 100))
-    possible = (F.col("n") - F.col("own")) * (100 + SHARE) >= SHARE * (F.col("n") + smallest)
-    tested_open = tested.join(least, "leader").withColumn("asks", ~F.col("joined") & possible)
-    groups = (tested_open.groupBy("leader").agg(F.sum(F.when(F.col("asks"), F.col("n"))).alias("asking_tokens"), F.sum("n").alias("all_tokens"),
-                                                F.count(F.lit(1)).alias("members"), F.count_if("asks").alias("asking"))
-              .where("asking > 0 and members > 1")
-              .withColumn("blocks", F.greatest(F.col("members") * F.col("asking") / COMPARISONS,
-                                               F.col("asking_tokens") / BLOCK * F.col("all_tokens") / BLOCK, F.lit(1.0)))
-              .withColumn("rows", F.ceil(F.sqrt(F.col("blocks") * F.col("asking") / F.col("members"))))
-              .select("leader", "rows", F.ceil(F.col("blocks") / F.col("rows")).alias("columns")))
-    placed = tested_open.join(settled(groups), "leader")
-    row, column = F.pmod(F.xxhash64("set_id"), F.col("rows")), F.pmod(F.xxhash64("set_id"), F.col("columns"))
-    every = placed.withColumns({"column": column, "open": F.lit(False), "row": F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1))})
-    asking = placed.where("asks").withColumns(
-        {"row": row, "open": F.lit(True), "column": F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1))})
-    names = ["leader", "row", "column", "open", "joined", "set_id"]
-    blocks = every.select(names).unionByName(asking.select(names))
-    more = blocks.join(bags, "set_id").groupBy("leader", "row", "column").applyInPandas(compare_block, "a long, b long")
-    return tested.where("joined").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).unionByName(more)
-
-
-def _fewer_links(links: DataFrame) -> DataFrame:
-    """Links that connect the same classes, most of them only once.
-
-    Every class keeps the link to its smallest partner, which takes over the
-    links to the others; many classes of a group hand over the same ones.
-    """
-    links = settled(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("partner")).where("partner < node").distinct())
-    smallest = settled(links.groupBy("node").agg(F.min("partner").alias("first")))
-    handed = links.join(smallest, "node").where("first < partner").select(F.col("partner").alias("a"), F.col("first").alias("b"))
-    return smallest.select(F.col("node").alias("a"), F.col("first").alias("b")).union(handed).distinct()
+    return find_links(bags, marks, SHARE)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id that links reach."""
     described = settled(_sets(docs))
     sets = settled(described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
-    groups = connected_components(_fewer_links(_links(docs, sets)))
-    named = groups.join(sets, groups["node"] == sets["set_id"]).select("set_id", "component", "doc_id")
-    smallest = settled(named.groupBy("component").agg(F.min("doc_id").alias("least")))
-    merged = named.join(smallest, "component").select("set_id", "least")
-    classes = settled(sets.join(merged, "set_id", "left").select("set_id", F.coalesce("least", "doc_id").alias("component_id")))
-    return described.join(classes, "set_id").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return name_groups(described, sets, _links(docs, sets))
 
 
 def keep_representatives(docs: DataFrame) -> DataFrame:

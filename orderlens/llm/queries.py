@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontaminate, labelled, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_text, secret_scan, toxicity, url_filter
+from orderlens.llm import (clustering, decontaminate, labelled, minmax, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_text,
+                           secret_scan, toxicity, url_filter, whitening)
 from orderlens.sources.tables import read_table
 
 URL_RULES = [
@@ -99,3 +100,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated passages."""
     kept = repeated_text.remove_repeated_text(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first four whitened principal components."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=4)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, with the cluster's spread and a digest of its centroid."""
+    found = clustering.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=40, rounds=5)
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda c: c.cast("string")), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def min_max_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word shingles, and whether it stands for the group."""
+    groups = minmax.min_max_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
