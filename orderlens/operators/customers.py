@@ -43,3 +43,23 @@ def corporate_account_activity(df: DataFrame) -> DataFrame:
         F.count_distinct("_week").cast("long").alias("active_weeks"),
         F.min("_week").alias("first_week"),
         F.max("_week").alias("last_week"))
+
+
+def customer_cohort_retention(df: DataFrame) -> DataFrame:
+    """How many of each month's new customers were active in each later month.
+
+    A customer's cohort is the month of the first row; only rows with a customer
+    ID and a creation time count. The months of a customer are few, however many
+    rows there are, so one shuffle of sets of months is all that grows.
+    """
+    month = F.year("created_at") * 12 + F.month("created_at") - 1
+    months = (df.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+              .groupBy("customer_id").agg(F.collect_set(month).alias("months")))
+    active = (months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers")))
+    # Everybody is active in the first month, so its count is the cohort's size.
+    size = active.where("month = cohort").select("cohort", F.col("active_customers").alias("cohort_size"))
+    return active.join(size, "cohort").select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("months_since"), "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))

@@ -112,7 +112,9 @@ def late_flag(df: DataFrame) -> Column:
 
 def refund_flag(df: DataFrame) -> Column:
     """True when refund_amount > 0; only without that column, when refund_type
-    has text; otherwise false."""
+    has text; otherwise false. A column `is_refund` says so already."""
+    if "is_refund" in df.columns:
+        return F.col("is_refund")
     if "refund_amount" in df.columns:
         return F.coalesce(F.col("refund_amount") > 0, F.lit(False))
     if "refund_type" in df.columns:

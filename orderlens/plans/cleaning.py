@@ -12,6 +12,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schema
 from orderlens.functions import parse_amount, parse_timestamp
@@ -49,7 +50,7 @@ def coerce_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layout_rows(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     rows = _unique(order_export(spark, folder).select(*KEY, *columns))
-    layout = headers.file_layout(conformed_headers(spark, folder))
+    layout = headers.file_layout(conformed_headers(spark, folder), files=export_files(spark, folder))
     return backfill.with_layout(rows, layout)
 
 
@@ -107,7 +108,7 @@ def order_size_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The clean typed order table, one row per sheet row, computed lazily."""
-    return prepare.prepare_orders(order_export(spark, folder), conformed_headers(spark, folder))
+    return prepare.prepare_orders(order_export(spark, folder), conformed_headers(spark, folder), files=export_files(spark, folder))
 
 
 def prepare_orders_job(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -115,9 +116,10 @@ def prepare_orders_job(spark: SparkSession, folder: str, output: str) -> tuple[D
     (missing important columns, alias renames) beside it; warn about files
     lacking important columns. Returns (clean table as written, report)."""
     conformed = conformed_headers(spark, folder)
-    clean = prepare.prepare_orders(order_export(spark, folder), conformed)
+    files = export_files(spark, folder)
+    clean = prepare.prepare_orders(order_export(spark, folder), conformed, files=files)
     prepare.write_clean_orders(clean, os.path.join(output, "clean"))
-    prepare.load_report(conformed).write.mode("overwrite").parquet(os.path.join(output, "load_report"))
+    prepare.load_report(conformed, files=files).write.mode("overwrite").parquet(os.path.join(output, "load_report"))
     report = spark.read.parquet(os.path.join(output, "load_report"))
     for row in report.where("missing != ''").limit(100).collect():
         warnings.warn(f"file {row.file_id} lacks {row.missing}", stacklevel=2)
@@ -126,10 +128,9 @@ def prepare_orders_job(spark: SparkSession, folder: str, output: str) -> tuple[D
 
 def read_clean_orders(spark: SparkSession, path: str, key: str = "file_id") -> DataFrame:
     """A clean order table written partitioned by file, in its column order."""
-    typed = schema.clean_order_schema([])
-    loaded = spark.read.parquet(path)
-    return loaded.select(F.col(key).cast("long"), F.col("source_row").cast("int"),
-                         *[F.col(f.name).cast(f.dataType) for f in typed.fields])
+    typed = schema.clean_order_schema([T.StructField("source_row", T.IntegerType()), T.StructField(key, T.LongType())])
+    # A table without rows has no files to take the schema from.
+    return spark.read.schema(typed).parquet(path).select(key, "source_row", *schema.TEXT_COLUMNS)
 
 
 def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,14 +144,14 @@ def export_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: bound revenue and margin columns, missing important
     columns, landed row count and whether a later upload supersedes it."""
     files = export_files(spark, folder)
-    layout = headers.file_layout(headers.conform_headers(files, header_aliases(spark, folder)))
+    layout = headers.file_layout(headers.conform_headers(files, header_aliases(spark, folder)), files=files)
     counts = order_export(spark, folder).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     checked = (headers.current_uploads(files).select("file_id", "file_name", "superseded")
                .join(layout, "file_id", "left")
                .join(counts, "file_id", "left"))
     result = checked.select(
         "file_id", "file_name", "revenue_column", "margin_column",
-        F.coalesce("missing", F.lit(", ".join(schema.IMPORTANT_COLUMNS))).alias("missing"),
+        "missing",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "superseded")
     warn_on_revenue_disagreement(result)
     return result

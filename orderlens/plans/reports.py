@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
-from orderlens.operators import breakdowns, customers, quality
+from orderlens.operators import breakdowns, bundles, customers, outliers, quality
 from orderlens.operators.orders import clean_order_lines, distinct_rows
 from orderlens.plans.analyses import order_lines
 from orderlens.session import fresh_job_dir
@@ -113,3 +113,18 @@ def one_time_customers(spark: SparkSession, folder: str) -> DataFrame:
 def corporate_account_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per corporate account: orders, revenue and the weeks it ordered in."""
     return customers.corporate_account_activity(order_lines(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's new customers, followed through the later months."""
+    return customers.customer_cohort_retention(clean_order_lines(order_export(spark, folder).select("customer_id", "created_at")))
+
+
+def dish_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of dishes that at least one in a thousand orders hold together."""
+    return bundles.dish_bundles(order_export(spark, folder))
+
+
+def logistics_cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose logistics cost strays from plan more than is usual for the vendor."""
+    return outliers.logistics_cost_outliers(order_export(spark, folder))

@@ -24,6 +24,7 @@ NAMES = (
     "retention_alert", "vendor_margin_alert", "logistics_alert", "operational_alerts", "all_alerts",
     "best_margin_segment", "strategic_outlook", "conform_headers", "export_layout_check",
     "backfill_order_number", "backfill_customer", "backfill_vendor", "prepare_orders", "executive_report",
+    "dish_bundles", "logistics_cost_outliers", "customer_cohort_retention", "upload_corrections", "current_dashboard",
 )
 
 # Jobs whose result another job's SQL already states.

@@ -31,7 +31,8 @@ SELECT n.file_id, n.position, n.header, d.name, n.renamed
 FROM named n JOIN dedupe d ON d.file_id = n.file_id AND d.position = n.position
 ),
 layout AS (
-  SELECT file_id, list(name) AS names FROM conformed GROUP BY file_id
+  SELECT f.file_id, COALESCE(list(c.name) FILTER (WHERE c.name IS NOT NULL), []) AS names
+  FROM export_files f LEFT JOIN conformed c ON c.file_id = f.file_id GROUP BY f.file_id
 ),
 rows AS (SELECT DISTINCT file_id, source_row, customer_id, customer FROM order_export),
 flagged AS (

@@ -11,11 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schema
 from orderlens.operators import metrics as m
 from orderlens.operators.orders import clean_order_lines
+from orderlens.plans.cleaning import read_clean_orders
 from orderlens.session import fresh_job_dir
+from orderlens.sources.tables import read_if_written
 from orderlens.streaming import exports, snapshots
 
 KEY = ["file_id", "source_row"]
@@ -29,10 +32,10 @@ def incremental_export_load(spark: SparkSession, folder: str) -> DataFrame:
     table = os.path.join(run, "clean")
     exports.incremental_clean_load(
         exports.file_stream(spark, folder, "order_export", FILES_PER_TRIGGER), table, os.path.join(run, "checkpoint"))
-    loaded = spark.read.parquet(table)
-    typed = schema.clean_order_schema([])
-    return loaded.select(F.col("file_id").cast("long"), F.col("source_row").cast("int"),
-                         *[F.col(f.name).cast(f.dataType) for f in typed.fields])
+    if read_if_written(spark, table) is None:
+        empty = schema.clean_order_schema([T.StructField("file_id", T.LongType()), T.StructField("source_row", T.IntegerType())])
+        return spark.createDataFrame([], empty)
+    return read_clean_orders(spark, table)
 
 
 def _figures(spark: SparkSession, folder: str, name: str, sums_of, keys: dict) -> DataFrame:
