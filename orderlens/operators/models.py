@@ -23,6 +23,11 @@ CATEGORIES = ("vendor_key", "channel_key", "order_type_key", "delivery_type_key"
 LATE_AMOUNTS = ("total_revenue", "delivery_fee", "smartlogistics_cost", "act_smartlogistics_cost",
                 "vendor_delivery_fee", "service_charges", "discount", "tips")
 REFUND_AMOUNTS = ("total_revenue", "margin", "delivery_fee", "discount", "tips", "penalty_amount")
+#: The columns that features and outcomes are made of.
+INPUTS = tuple(dict.fromkeys(("vendor", "channel", "order_type", "delivery_type", "created_at", "items", "promo", "delivery_status", "late_reason",
+                              "late_remarks", "refund_amount", "refund_type", *LATE_AMOUNTS, *REFUND_AMOUNTS)))
+#: The probability given to every row when there is nothing to learn from.
+UNKNOWN = 0.5
 
 
 def _category(df: DataFrame, name: str) -> Column:
@@ -47,8 +52,7 @@ def with_features(df: DataFrame) -> DataFrame:
 
 
 def _pipeline(label: str, amounts: tuple[str, ...]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-                for c in CATEGORIES]
+    indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES],
                             outputCols=[f"{c}_oh" for c in CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -56,7 +60,7 @@ def _pipeline(label: str, amounts: tuple[str, ...]) -> Pipeline:
         outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.01, elasticNetParam=0.0,
                             maxIter=50, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def _with_amount_logs(df: DataFrame, amounts: tuple[str, ...]) -> DataFrame:
@@ -119,10 +123,11 @@ def weekly_revenue_forecast(df: DataFrame, horizon: int = 13) -> DataFrame:
     first = weekly.agg(F.min("week_start").alias("first_week"))
     indexed = weekly.crossJoin(F.broadcast(first)).withColumn(
         "t", (F.datediff("week_start", "first_week") / 7).cast("double"))
+    # Without any week there is nothing to project.
     fit = indexed.agg(
         F.regr_slope("revenue", "t").alias("slope"), F.regr_intercept("revenue", "t").alias("intercept"),
         F.max("week_start").alias("last_week"), F.min("week_start").alias("first_week"),
-        F.count(F.lit(1)).alias("weeks"), F.avg("revenue").alias("mean_revenue"))
+        F.count(F.lit(1)).alias("weeks"), F.avg("revenue").alias("mean_revenue")).where("weeks > 0")
     resid = indexed.crossJoin(F.broadcast(fit.select("slope", "intercept"))).agg(
         F.stddev_samp(F.col("revenue") - (F.coalesce("intercept", F.lit(0.0))
                                           + F.coalesce("slope", F.lit(0.0)) * F.col("t"))).alias("sigma"))
