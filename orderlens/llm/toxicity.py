@@ -51,9 +51,9 @@ def dense_features(text: str | None, lexicon: frozenset[bytes]) -> list[float]:
     turned = raw.translate(SWAPS, b"*_-.").translate(PLAIN).split()
     disguised = lexicon.intersection(turned) - present
     hidden = sum(w in disguised for w in turned) if disguised else 0
-    capitals = size - len(raw.translate(None, LETTERS.upper()))
+    capitals = len(raw) - len(raw.translate(None, LETTERS.upper()))
     return [len(hits) / n, float(len(hits)), float(len(present)), near / n, float(near), hidden / n, float(hidden), capitals / size,
-            raw.count(b"!") / n, (size - len(raw.translate(None, PUNCTUATION))) / size, float(np.log1p(len(words)))]
+            raw.count(b"!") / n, (len(raw) - len(raw.translate(None, PUNCTUATION))) / size, float(np.log1p(len(words)))]
 
 
 def learn_lexicon(sample: DataFrame, most: int = MAX_LEXICON, least_docs: int = 3, times: float = 4.0) -> frozenset[bytes]:
@@ -76,7 +76,8 @@ def learn_lexicon(sample: DataFrame, most: int = MAX_LEXICON, least_docs: int =
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING) -> Callable[[Column], Callable[[DataFrame], DataFrame]]:
     """Fit on labelled documents outside the held-out fifth.
 
-    Returns `scorer(text)`, which adds a `score` column to a table.
+    Returns `scorer(text)`, which adds a `score` column to a table, in place of
+    one that it has; all other columns stay, whatever their names.
     """
     parts = max(1, docs.sparkSession.sparkContext.defaultParallelism)
     sample = settled(training_sample(docs, labels, "toxic", most))
@@ -100,9 +101,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING) -
 
     def scorer(text: Column) -> Callable[[DataFrame], DataFrame]:
         def add(df: DataFrame) -> DataFrame:
-            out = ranked(df.withColumn("features", array_to_vector(numbers(text))))
+            out = ranked(df.select(F.struct("*").alias("row"), array_to_vector(numbers(text)).alias("features")))
             out = curve.transform(out) if curve else out.withColumn("prediction", F.col("rank"))
-            return out.withColumn("score", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "prediction"))).drop("prediction", "rank", "features")
+            kept = [F.col("row")[c].alias(c) for c in df.columns if c != "score"]
+            return out.select(*kept, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "prediction")).alias("score"))
         return add
 
     return scorer

@@ -273,3 +273,16 @@ def test_empty_tables(spark, nothing):
     for df in (near_duplicates.near_duplicate_groups(nothing), repeated_text.remove_repeated_text(nothing), secret_scan.find_secrets(nothing),
                decontaminate.contamination(nothing, items), mixing.mix_sources(nothing, [1]), quality_rules.rule_ledger(nothing)):
         assert df.count() == 0
+
+
+def test_toxicity_of_empty_texts_and_clashing_columns(spark):
+    assert toxicity.dense_features(None, frozenset()) == toxicity.dense_features("", frozenset()) == [0.0] * 11
+    rows = [(i, prose(30) + (" vile rotten scum you" if i % 3 == 0 else ""), i % 3 == 0) for i in range(300)]  # insults made up for the test
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(bad)) for i, _, bad in rows], "doc_id long, toxic int")
+    wide = docs.selectExpr("*", "'f' as features", "1 as rank", "2 as prediction", "3 as probability", "4 as rawPrediction", "5 as score", "6 as row")
+    found = toxicity.fit_toxicity(docs, labels)(F.col("text"))(wide)
+    assert set(found.columns) == set(wide.columns)
+    rows = by_id(found)
+    assert {(r["features"], r["rank"], r["prediction"], r["probability"], r["rawPrediction"], r["row"]) for r in rows.values()} == {("f", 1, 2, 3, 4, 6)}
+    assert min(rows[i]["score"] for i in range(0, 300, 3)) > max(rows[i]["score"] for i in [*range(1, 300, 3), 900, 901])
