@@ -25,6 +25,7 @@ NAMES = (
     "best_margin_segment", "strategic_outlook", "conform_headers", "export_layout_check",
     "backfill_order_number", "backfill_customer", "backfill_vendor", "prepare_orders", "executive_report",
     "dish_bundles", "logistics_cost_outliers", "customer_cohort_retention", "upload_corrections", "current_dashboard",
+    "return_after_bad_order",
 )
 
 # Jobs whose result another job's SQL already states.

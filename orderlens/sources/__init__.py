@@ -4,9 +4,10 @@ from orderlens.sources.tables import (
     export_files,
     header_aliases,
     order_export,
+    order_history,
     read_table,
     table_path,
     workbooks,
 )
 
-__all__ = ["export_files", "header_aliases", "order_export", "read_table", "table_path", "workbooks"]
+__all__ = ["export_files", "header_aliases", "order_export", "order_history", "read_table", "table_path", "workbooks"]

@@ -47,3 +47,8 @@ def header_aliases(spark: SparkSession, folder: str) -> DataFrame:
 def workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw export spreadsheets: path, modified_at, length, content."""
     return read_table(spark, folder, "workbooks")
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Settled order lines of the years before the exports, amounts as numbers."""
+    return read_table(spark, folder, "order_history")
