@@ -8,8 +8,8 @@ each one's expectation, until one of them is whole. The pairing runs within
 small groups of documents of one source and similar size; each group leaves at
 most one document undecided, and those meet in groups again, up a tree, so no
 task sees more than a few hundred documents. At the root, what a source still
-has undecided is settled from the largest document down, each one making up for
-the words that the ones before it missed. A source ends near its target by the
+has undecided, one document for each doubling of size, is settled from the largest
+down, each one making up for the words that the ones before it missed. A source ends near its target by the
 size of a small document.
 
 Random choices are hashes of the document ids, so reruns agree; where an id is
@@ -94,13 +94,15 @@ def _round_group(items: Column, seed: int) -> Column:
     return F.aggregate(F.slice(items, 2, F.size(items)), first, step)
 
 
-def _settle(items: Column) -> Column:
+def _settle(items: Column, most: float) -> Column:
     """Whole copies for a source's last documents, the largest first; each one
-    takes over the words by which the ones before it missed."""
+    takes over the words by which the ones before it missed, with as many copies
+    as come nearest, so the smallest of them sets what is missed in the end."""
     start = F.struct(F.array().cast(f"array<{ITEM}>").alias("done"), F.lit(0.0).alias("owed"))
 
     def step(acc: Column, x: Column) -> Column:
-        p = F.when(x["p"] * x["size"] + acc["owed"] >= x["size"] / 2, 1.0).otherwise(0.0)
+        copies = F.round(x["whole"] + x["p"] + acc["owed"] / x["size"])
+        p = F.greatest(F.lit(0.0), F.least(F.lit(float(int(most))), copies)) - x["whole"]
         return F.struct(F.concat(acc["done"], F.array(_item(x, p))).alias("done"),
                         (acc["owed"] + (x["p"] - p) * x["size"]).alias("owed"))
 
@@ -137,7 +139,7 @@ def _mix_rows(rows: DataFrame, weights: list[float], most: float, seed: int) ->
             break
         groups = -(-groups // GROUP)
         rest = rest.withColumn("at", F.pmod("at", F.lit(groups)))
-    last = rest.groupBy("source", "known").agg(_settle(F.collect_list("item")).alias("done"))
+    last = rest.groupBy("source", "known").agg(_settle(F.collect_list("item"), most).alias("done"))
     done.append(last.select("source", "known", F.explode("done").alias("item")))
     decided = done[0]
     for more in done[1:]:
