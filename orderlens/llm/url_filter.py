@@ -3,8 +3,8 @@
 Fixed rules decide the urls they fit. The others are judged by the method: per
 host, a path is read level by level to its end; a segment that few of the host's pages
 share is variable and becomes a wildcard. The rules' verdicts label the
-templates. Branches of a host whose block rates are alike are merged, so that a
-thin branch borrows the evidence of its kind; a template is rejected when its
+templates. Branches of a host whose block rates a test of their counts can't tell
+apart are merged, so that a thin branch borrows the evidence of its kind; a template is rejected when its
 smoothed share of blocked labels reaches `reject_at`. Templates without any
 label fall back to the same template on other hosts, then to the overall rate.
 
@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import ascii_lower, settled
 
 
+#: Standard errors by which two block rates must differ to be told apart.
+SURE = 1.96
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """Allow or block a host, with all its subdomains, under a path prefix."""
@@ -77,6 +81,28 @@ def _with_templates(paths: DataFrame, min_pages: int) -> DataFrame:
     return reduce(DataFrame.unionByName, grown)
 
 
+def _alike(cells: Column) -> Column:
+    """Merge a host's cells (cell, blocked, pages), ordered by block rate, while they are alike.
+
+    A cell joins the group before it unless a two-proportion test tells their
+    rates apart. A host has at most 101 cells, one for each percent, however
+    many branches it has. Returns groups with their `cells`.
+    """
+    group = "struct<cells:array<int>,blocked:double,pages:double>"
+
+    def step(groups: Column, x: Column) -> Column:
+        last = F.get(groups, F.size(groups) - 1)
+        blocked, pages = last["blocked"] + x["blocked"], last["pages"] + x["pages"]
+        spread = F.sqrt(blocked / pages * (1 - blocked / pages) * (1 / last["pages"] + 1 / x["pages"]))
+        apart = F.abs(last["blocked"] / last["pages"] - x["blocked"] / x["pages"]) > SURE * spread
+        own = F.struct(F.array(x["cell"]).alias("cells"), x["blocked"].alias("blocked"), x["pages"].alias("pages"))
+        joined = F.struct(F.concat(last["cells"], F.array(x["cell"])).alias("cells"), blocked.alias("blocked"), pages.alias("pages"))
+        return (F.when((F.size(groups) == 0) | apart, F.concat(groups, F.array(own)))
+                .otherwise(F.concat(F.slice(groups, 1, F.size(groups) - 1), F.array(joined)))).cast(f"array<{group}>")
+
+    return F.aggregate(cells, F.array().cast(f"array<{group}>"), step)
+
+
 def template_verdicts(labelled: DataFrame, min_pages: int, prior: float, reject_at: float) -> DataFrame:
     """One row per host and path levels: template, purity and rejected."""
     tree = settled(_with_templates(settled(labelled.groupBy("host", "levels").agg(
@@ -95,11 +121,17 @@ def template_verdicts(labelled: DataFrame, min_pages: int, prior: float, reject_
                                     / (F.col("l") + prior)).alias("branch_rate")))
     branches = (templates.groupBy("host", "branch").agg(*sums).join(elsewhere, "branch")
                 .withColumn("rate", smooth("n_block", "n_labels", F.col("branch_rate")))
-                .withColumn("kind", F.round(F.col("rate") * 10).cast("int")))
-    merged = (branches.groupBy("host", "kind").agg(F.sum("n_block").alias("kb"), F.sum("n_labels").alias("kl"),
-                                                   F.avg("rate").alias("kr"))
-              .withColumn("kind_rate", smooth("kb", "kl", F.col("kr"))))
-    rates = settled(branches.join(merged, ["host", "kind"]).select("host", "branch", "kind_rate"))
+                .withColumn("cell", F.round(F.col("rate") * 100).cast("int")))
+    cells = branches.groupBy("host", "cell").agg(F.sum("n_block").alias("b"), F.sum("n_labels").alias("l"),
+                                                 F.sum(F.col("rate") * (F.col("n_labels") + prior)).alias("blocked"), F.sum(F.col("n_labels") + prior).alias("pages"),
+                                                 F.avg("rate").alias("toward"))
+    merged = (cells.groupBy("host").agg(_alike(F.array_sort(F.collect_list(F.struct("cell", "blocked", "pages")))).alias("groups"))
+              .select("host", F.posexplode("groups").alias("kind", "g")).select("host", "kind", F.explode("g.cells").alias("cell")))
+    kinds = cells.join(merged, ["host", "cell"])
+    kind_rates = (kinds.groupBy("host", "kind").agg(F.sum("b").alias("kb"), F.sum("l").alias("kl"), F.avg("toward").alias("kr"))
+                  .withColumn("kind_rate", smooth("kb", "kl", F.col("kr"))))
+    rates = settled(branches.join(kinds.select("host", "cell", "kind"), ["host", "cell"]).join(kind_rates, ["host", "kind"])
+                    .select("host", "branch", "kind_rate"))
     judged = settled(templates.join(rates, ["host", "branch"])
                      .select("host", "template", smooth("n_block", "n_labels", F.col("kind_rate")).alias("purity")))
     return (tree.select("host", "template", "levels").join(judged, ["host", "template"])
