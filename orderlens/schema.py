@@ -73,84 +73,6 @@ LOGISTICS_OTHER: tuple[str, ...] = (
     "payment_gateway_fee", "customer_care_fee", "penalty_amount",
 )
 
-# Header spellings of the standard export format and the canonical column
-# each stands for (the built-in alias list).
-DEFAULT_HEADER_ALIASES: dict[str, str] = {
-    "OrderNumber": "order_number",
-    "OrderType": "order_type",
-    "ReferralOrder": "referral_order",
-    "CreatedAt": "created_at",
-    "MenuDate": "menu_date",
-    "Time": "time",
-    "Type": "fulfillment_type",
-    "Channel": "channel",
-    "Customer": "customer",
-    "CustomerID": "customer_id",
-    "CustomerEmail": "customer_email",
-    "CustomerMobileNumber": "customer_mobile",
-    "CorporateID": "corporate_id",
-    "Company": "company",
-    "Building": "building",
-    "PaidStatus": "paid_status",
-    "Items": "items",
-    "Vendors": "vendor",
-    "Outlets": "outlet",
-    "Status": "status",
-    "Promo": "promo",
-    "FeedbackSuggestion": "feedback_suggestion",
-    "Selling Cost": "selling_cost",
-    "Smart Discount": "smart_discount",
-    "Offer Discount": "offer_discount",
-    "Discount": "discount",
-    "SST to client": "sst_to_client",
-    "DeliveryFee": "delivery_fee",
-    "MarkupDeliveryFee": "markup_delivery_fee",
-    "Vendor Delivery Fee": "vendor_delivery_fee",
-    "Tips": "tips",
-    "Service Charges": "service_charges",
-    "Extra Fee": "extra_fee",
-    "Loyalty to Client in Currency": "loyalty_to_client",
-    "Loyalty Redeemed": "loyalty_redeemed",
-    "Total": "total",
-    "Paid": "paid",
-    "Due": "due",
-    "GMV": "gmv",
-    "TOTALFMCHARGES": "total_fm_charges",
-    "Allowance": "allowance",
-    "Restaurant price": "restaurant_price",
-    "SST to vendor": "sst_to_vendor",
-    "Total Revenue": "total_revenue",
-    "COMMISSION in Currency": "commission_value",
-    "COMMISSION %": "commission_pct",
-    "Taxable Amount": "taxable_amount",
-    "COMMISSION SST": "commission_sst",
-    "SmartLogistics Cost": "smartlogistics_cost",
-    "Act.SmartLogistics Cost": "act_smartlogistics_cost",
-    "Loyalty to Vendor in Currency": "loyalty_to_vendor",
-    "Loyalty %": "loyalty_pct",
-    "COGS": "cogs",
-    "Refund Type": "refund_type",
-    "Refund Paid By Vendor": "refund_paid_by_vendor",
-    "Refund Amount Customer Due": "refund_amount_customer_due",
-    "Refund Amount": "refund_amount",
-    "Penalty Amount": "penalty_amount",
-    "Customer Care Fee": "customer_care_fee",
-    "PaymentGateway Fee": "payment_gateway_fee",
-    "Margin": "margin",
-    "SmartLogisticMargin": "smart_logistics_margin",
-    "Markup": "markup",
-    "GrossRevenue": "gross_revenue",
-    "Delivery Status": "delivery_status",
-    "Self Delivery": "self_delivery",
-    "Delivery Type": "delivery_type",
-    "Late Reason": "late_reason",
-    "Late Remarks": "late_remarks",
-    "Tax %": "tax_pct",
-    # Person-in-charge header of corporate exports, whose plain normal form
-    # would lose the word break.
-    "corporatePIC": "corporate_pic",
-}
-
 
 def clean_order_schema(key_fields: list[T.StructField]) -> T.StructType:
     """Schema of the clean order table: keys, then the 43 export columns typed."""

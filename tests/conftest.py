@@ -26,6 +26,11 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def aliases(spark, data_dir):
+    return spark.read.parquet(os.path.join(data_dir, "sf0.01", "header_aliases.parquet")).select("alias", "canonical")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="orderlens-test-")

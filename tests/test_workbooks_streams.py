@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderlens.operators import workbook_load as wl
-from orderlens.operators.headers import default_aliases
 from orderlens.sources.workbook import decode_workbook, decode_workbooks, workbook_cells, workbook_errors
 from orderlens.streaming import exports, snapshots
 
@@ -69,7 +68,7 @@ def test_decode_round_trip(tmp_path):
     assert decode_workbook("bad.xlsx", b"PK\x03\x04 truncated")[0][0] == "error"
 
 
-def test_load_across_layouts(spark, tmp_path):
+def test_load_across_layouts(spark, aliases, tmp_path):
     a, b = tmp_path / "a.xlsx", tmp_path / "b.xlsx"
     make_xlsx(a, ROWS, SHARED)
     make_xlsx(b, [(1, [("A1", "<v>0</v>", "s", None), ("B1", "<v>1</v>", "s", None)]),
@@ -80,9 +79,9 @@ def test_load_across_layouts(spark, tmp_path):
     decoded = decode_workbooks(files)
     assert [r.path for r in workbook_errors(decoded).collect()] == ["c.xlsx"]
     assert workbook_cells(decoded).count() == 9
-    aliases = default_aliases(spark).unionByName(
+    known = aliases.unionByName(
         spark.createDataFrame([("Order No.", "order_number")], "alias string, canonical string"))
-    out = {(r.path, r.source_row): r for r in wl.load_workbooks(decoded, aliases).collect()}
+    out = {(r.path, r.source_row): r for r in wl.load_workbooks(decoded, known).collect()}
     assert set(out) == {("a.xlsx", 2), ("a.xlsx", 4), ("b.xlsx", 2)}
     assert (out[("a.xlsx", 2)].vendor, out[("a.xlsx", 2)].order_number) == ("Rich", "SO-1")
     assert out[("a.xlsx", 4)].order_number is None
