@@ -22,8 +22,11 @@ from orderlens.sources.tables import read_if_written
 from orderlens.streaming import exports, snapshots
 
 KEY = ["file_id", "source_row"]
-# Files per micro-batch, so a backlog is processed in several batches.
+# Files per micro-batch of the jobs that take one file at a time.
 FILES_PER_TRIGGER = 1
+# Size of the files in a micro-batch. A backlog is processed in several batches, each large enough to
+# occupy a cluster: every batch has fixed costs (state, snapshots), which one batch a file would multiply.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 def incremental_export_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def incremental_export_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _figures(spark: SparkSession, folder: str, name: str, sums_of, keys: dict) -> DataFrame:
     run = fresh_job_dir(spark, name)
-    rows = exports.file_stream(spark, folder, "order_export", FILES_PER_TRIGGER)
+    rows = exports.file_stream(spark, folder, "order_export", max_bytes_per_trigger=BYTES_PER_TRIGGER)
     typed = clean_order_lines(rows)
     sums = sums_of(typed)
     exports.running_figures(typed, sums, keys, run)

@@ -28,12 +28,18 @@ KEY = ["file_id", "source_row"]
 ROWS_PER_FILE = 1_000_000
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the rows of table `name` in `folder`, one file or a folder of files, as they arrive."""
+def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of table `name` in `folder`, one file or a folder of files, as they arrive.
+
+    A backlog is cut into micro-batches by number of files or by their size; Spark takes one of the two.
+    """
     path = table_path(folder, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # A pattern for just this path: without one the stream takes folders only,
     # and a table may be a single file as well.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
@@ -93,6 +99,8 @@ def running_figures(rows: DataFrame, sums: dict[str, Column], keys: dict[str, Co
     the keys writes per-batch counts of newly seen keys under the batch id.
     After every batch of either, the combined figures are published as a
     new snapshot under `figures`; `read_figures` combines both on demand.
+    The key counts are running totals too, so a batch reads one small
+    snapshot, however many batches came before it.
     """
     totals = rows.agg(*[expr.alias(name) for name, expr in sums.items()])
     sum_names, key_names = list(sums), list(keys)
@@ -114,8 +122,13 @@ def running_figures(rows: DataFrame, sums: dict[str, Column], keys: dict[str, Co
     new_keys = _key_counts_stream(rows, keys)
 
     def write_keys(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("kind").agg(F.count(F.lit(1)).alias("new_keys"))
-        counts.write.mode("overwrite").parquet(os.path.join(state_dir, "keys", f"batch_id={batch_id}"))
+        root, version = os.path.join(state_dir, "keys"), f"batch-{batch_id:012d}"
+        if snapshots.current_version(root) != version:
+            counts = batch.groupBy("kind").agg(F.count(F.lit(1)).alias("keys"))
+            before = snapshots.read_current(batch.sparkSession, root)
+            if before is not None:
+                counts = before.unionByName(counts).groupBy("kind").agg(F.sum("keys").alias("keys"))
+            snapshots.publish(counts, root, version)
         publish_figures(batch.sparkSession, f"keys-{batch_id:012d}")
 
     _run(new_keys.writeStream.foreachBatch(write_keys), os.path.join(state_dir, "checkpoints", "keys"), until_done)
@@ -126,9 +139,9 @@ def read_figures(spark: SparkSession, state_dir: str, sums: list[str], keys: lis
     totals = snapshots.read_current(spark, os.path.join(state_dir, "totals"))
     if totals is None:
         totals = spark.range(1).select(*[F.lit(None).cast("double").alias(s) for s in sums])
-    seen = read_if_written(spark, os.path.join(state_dir, "keys"))
+    seen = snapshots.read_current(spark, os.path.join(state_dir, "keys"))
     if seen is not None:
-        counted = seen.groupBy().pivot("kind", keys).agg(F.sum("new_keys"))
+        counted = seen.groupBy().pivot("kind", keys).agg(F.sum("keys"))
     else:
         counted = spark.range(1).select(*[F.lit(None).cast("long").alias(k) for k in keys])
     return totals.crossJoin(counted.select(*[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in keys]))

@@ -5,9 +5,12 @@ import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from orderlens import schema
 from orderlens.operators import workbook_load as wl
+from orderlens.plans import streams
 from orderlens.sources.workbook import decode_workbook, decode_workbooks, workbook_cells, workbook_errors
 from orderlens.streaming import exports, snapshots
 
@@ -189,3 +192,28 @@ def test_vendor_totals_upsert_across_restarts(spark, scratch):
     got = {r.vendor: (r.rows, r.revenue, r.margin, r.late_rows, r.refund_rows)
            for r in snapshots.read_current(spark, out).collect()}
     assert got == {"V": (3, 13.5, 4.0, 2, 2), None: (1, 0.0, 1.0, 0, 0), "W": (1, 4.0, 0.0, 0, 0)}
+
+
+def _commits(checkpoint):
+    return [n for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit()]
+
+
+@pytest.mark.parametrize("job, checkpoint", [
+    ("streaming_overall_metrics", "checkpoints/keys"),
+])
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job, checkpoint):
+    for i in range(3):
+        cells = {c: pa.array([None, None], pa.string()) for c in schema.TEXT_COLUMNS}
+        cells |= {"order_number": [f"O{i}", "O"], "customer_id": ["C", f"C{i}"], "vendor": [f"V{i % 2}", None], "total_revenue": ["2.5", str(i)],
+                  "refund_amount": ["1", "0"], "late_reason": [None, "rain"]}
+        _land(tmp_path / "order_export.parquet", f"{i}.parquet",
+              pa.table({"file_id": pa.array([i, 7], pa.int64()), "source_row": pa.array([2, 2 + i], pa.int32()), **cells}))
+    results = []
+    for run, most_bytes in (("together", streams.BYTES_PER_TRIGGER), ("apart", 1)):
+        monkeypatch.setattr(streams, "BYTES_PER_TRIGGER", most_bytes)
+        monkeypatch.setattr(streams, "fresh_job_dir", lambda _, name, run=run: str(tmp_path / run / name))
+        found = getattr(streams, job)(spark, str(tmp_path)).collect()
+        results.append((sorted(map(str, found)), len(_commits(tmp_path / run / job / checkpoint))))
+    (together, few), (apart, many) = results
+    assert few < 3 <= many
+    assert together == apart
