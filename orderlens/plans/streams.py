@@ -68,7 +68,7 @@ def streaming_overall_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_vendor_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-vendor totals upserted into an output table as rows stream in."""
     run = fresh_job_dir(spark, "streaming_vendor_totals")
-    rows = clean_order_lines(exports.file_stream(spark, folder, "order_export", FILES_PER_TRIGGER))
+    rows = clean_order_lines(exports.file_stream(spark, folder, "order_export", max_bytes_per_trigger=BYTES_PER_TRIGGER))
     out = os.path.join(run, "vendor_totals")
     exports.vendor_totals_stream(rows, out, os.path.join(run, "checkpoint"))
     result = snapshots.read_current(spark, out)
