@@ -107,3 +107,20 @@ def test_dashboard_and_corrections_without_landed_rows(spark, no_rows):
     figures = uploads.current_dashboard(spark, no_rows)
     assert figures.where(F.col("value") != 0).where("metric not in ('segment_order', 'on_time_rate')").collect() == []
     assert uploads.upload_corrections(spark, no_rows).collect() == []
+
+
+@pytest.fixture()
+def all_partitions(spark):
+    """Shuffles keep all their partitions, as those of large tables do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def files_per_folder(table):
+    return {name: sum(f.endswith(".parquet") for f in os.listdir(os.path.join(table, name))) for name in os.listdir(table) if name.startswith("file_id=")}
+
+
+def test_clean_table_has_one_output_file_per_export(spark, folder, scratch, all_partitions):
+    cleaning.prepare_orders_job(spark, folder, scratch)
+    assert files_per_folder(os.path.join(scratch, "clean")) == {f"file_id={i}": 1 for i in (1, 2, 3, 4, 5, 7)}
