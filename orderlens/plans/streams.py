@@ -22,8 +22,6 @@ from orderlens.sources.tables import read_if_written
 from orderlens.streaming import exports, snapshots
 
 KEY = ["file_id", "source_row"]
-# Files per micro-batch of the jobs that take one file at a time.
-FILES_PER_TRIGGER = 1
 # Size of the files in a micro-batch. A backlog is processed in several batches, each large enough to
 # occupy a cluster: every batch has fixed costs (state, snapshots), which one batch a file would multiply.
 BYTES_PER_TRIGGER = 1 << 30
@@ -34,7 +32,7 @@ def incremental_export_load(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_job_dir(spark, "incremental_export_load")
     table = os.path.join(run, "clean")
     exports.incremental_clean_load(
-        exports.file_stream(spark, folder, "order_export", FILES_PER_TRIGGER), table, os.path.join(run, "checkpoint"))
+        exports.file_stream(spark, folder, "order_export", max_bytes_per_trigger=BYTES_PER_TRIGGER), table, os.path.join(run, "checkpoint"))
     if read_if_written(spark, table) is None:
         empty = schema.clean_order_schema([T.StructField("file_id", T.LongType()), T.StructField("source_row", T.IntegerType())])
         return spark.createDataFrame([], empty)

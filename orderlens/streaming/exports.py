@@ -24,8 +24,6 @@ from orderlens.sources.tables import read_if_written, table_path
 from orderlens.streaming import snapshots
 
 KEY = ["file_id", "source_row"]
-# Sheet rows that one output file holds at the most.
-ROWS_PER_FILE = 1_000_000
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
@@ -70,15 +68,16 @@ def incremental_clean_load(rows: DataFrame, table: str, checkpoint: str, until_d
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unique = batch.distinct()
         existing = read_if_written(spark, table)
         if existing is not None:
             # Only the files this batch touches can hold its rows already: the
-            # range of their ids lets Spark skip the other folders.
-            span = unique.agg(F.min("file_id"), F.max("file_id")).first()
+            # range of their ids lets Spark skip the other folders. Mostly a
+            # batch brings new files, and its rows needn't be compared at all.
+            span = batch.agg(F.min("file_id"), F.max("file_id")).first()
             existing = existing.where(F.col("file_id").between(*span)).select(*KEY)
-            unique = unique.join(existing, KEY, "left_anti")
-        unique.repartition("file_id", F.floor(F.col("source_row") / ROWS_PER_FILE)).write.mode("append").partitionBy("file_id").parquet(table)
+            if not existing.isEmpty():
+                batch = batch.join(existing, KEY, "left_anti")
+        o.distinct_rows_by_file(batch).drop("row_block").write.mode("append").partitionBy("file_id").parquet(table)
 
     _run(typed.writeStream.foreachBatch(write_batch), checkpoint, until_done)
 

@@ -202,6 +202,7 @@ def _commits(checkpoint):
     ("streaming_overall_metrics", "checkpoints/keys"),
     ("streaming_operational_risk", "checkpoints/totals"),
     ("streaming_vendor_totals", "checkpoint"),
+    ("incremental_export_load", "checkpoint"),
 ])
 def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job, checkpoint):
     for i in range(3):
