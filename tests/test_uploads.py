@@ -124,3 +124,9 @@ def files_per_folder(table):
 def test_clean_table_has_one_output_file_per_export(spark, folder, scratch, all_partitions):
     cleaning.prepare_orders_job(spark, folder, scratch)
     assert files_per_folder(os.path.join(scratch, "clean")) == {f"file_id={i}": 1 for i in (1, 2, 3, 4, 5, 7)}
+
+
+def test_landed_table_has_one_output_file_per_export(spark, folder, scratch, all_partitions):
+    for _ in range(2):  # a second refresh adds nothing
+        extended.landed_export_refresh_job(spark, folder, scratch)
+        assert files_per_folder(os.path.join(scratch, "data")) == {f"file_id={i}": 1 for i in (3, 4, 7)}
