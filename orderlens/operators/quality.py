@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schema
 from orderlens.functions import amount_is_bad, collapse_spaces, timestamp_is_bad
-from orderlens.operators.orders import distinct_rows
 
 
 def double_landed_rows(raw: DataFrame) -> DataFrame:
@@ -21,21 +20,24 @@ def double_landed_rows(raw: DataFrame) -> DataFrame:
 def repeated_order_lines(raw: DataFrame, columns: tuple[str, ...] = schema.TEXT_COLUMNS) -> DataFrame:
     """Sheet rows equal in every text column to an earlier row of the same file.
 
-    Groups are found by an aggregate over (file, all columns), which combines
-    map-side, so a group with very many copies does not land in one task; the
-    members are then found by a join on the same key, with NULL equal to NULL.
+    Rows are compared by a SHA-256 of their columns, so that the shuffles carry
+    a few bytes a row instead of all its text. Groups are found by an aggregate,
+    which combines map-side, so a group with very many copies does not land in
+    one task; their members are then found by a join. Copies of one sheet row
+    make no group: they share its row number.
     """
-    unique = distinct_rows(raw.select("file_id", "source_row", *columns))
-    groups = (unique.groupBy("file_id", *columns)
-              .agg(F.min("source_row").alias("first_source_row"), F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2).drop("_n"))
-    u, g = unique.alias("u"), groups.alias("g")
-    cond = [F.col("u.file_id") == F.col("g.file_id")] + [F.col(f"u.{c}").eqNullSafe(F.col(f"g.{c}")) for c in columns]
-    return (u.join(g, cond, "inner")
-            .where(F.col("u.source_row") != F.col("g.first_source_row"))
-            .select(F.col("u.file_id").alias("file_id"), F.col("u.source_row").alias("source_row"),
-                    F.col("g.first_source_row").alias("first_source_row"),
-                    F.col("u.order_number").alias("order_number")))
+    rows = raw.select("file_id", "source_row", "order_number", _digest(columns).alias("digest"))
+    groups = (rows.groupBy("file_id", "digest")
+              .agg(F.min("source_row").alias("first_source_row"), F.max("source_row").alias("_last"))
+              .where(F.col("first_source_row") < F.col("_last")).drop("_last"))
+    return (rows.join(groups, ["file_id", "digest"])
+            .where(F.col("source_row") != F.col("first_source_row"))
+            .select("file_id", "source_row", "first_source_row", "order_number").distinct())
+
+
+def _digest(columns: tuple[str, ...]) -> Column:
+    """SHA-256 of the columns' exact texts as a JSON list, which quotes every text and tells NULL from all of them."""
+    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
 
 
 def coercion_audit(raw: DataFrame) -> DataFrame:

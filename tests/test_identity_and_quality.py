@@ -98,3 +98,14 @@ def test_long_chain_is_one_cluster(spark):
     df = spark.createDataFrame(rows, "customer_id string, customer_email string, customer_mobile string")
     got = {(r.cluster_id, r.cluster_size) for r in identity.customer_identity_clusters(df).collect()}
     assert got == {("K0000", 300)}
+
+
+def test_repeated_lines_shuffle_no_texts(spark, capsys):
+    columns = ("order_number", "vendor", "late_remarks")
+    rows = [(1, 2, "A", "", None), (1, 3, "A", None, ""), (1, 4, "A", None, None), (1, 5, 'A","', "", None), (1, 6, "A", '","', None), (1, 7, "A", None, "")]
+    found = quality.repeated_order_lines(spark.createDataFrame(rows, "file_id long, source_row int, order_number string, vendor string, late_remarks string"), columns)
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 3, "A")]
+    capsys.readouterr()
+    found.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line or "Join" in line]
+    assert steps and not any("late_remarks" in line for line in steps)
