@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (decontaminate, mixing, near_duplicates, personal_data, quality_model, quality_rules, repeated_text, secret_scan,
                            suffix_array, toxicity, url_filter)
+from orderlens.llm.text import numbered, with_copies, written
 
 SCHEMA = "doc_id long, text string, source string, size int"  # `size` is an extra column whose name clashes
 RNG = random.Random(4)
@@ -209,6 +210,25 @@ def test_rows_are_repeated_by_their_own_copies(spark):
     assert all(max(n) - min(n) <= 1 for n in ([k for (s, _), k in copies.items() if s == source] for source in target))
 
 
+def test_copies_are_joined_without_moving_texts(spark):
+    """Row by row, the numbers of these rows are above the broadcast threshold."""
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    rows = numbered(spark.range(0, 30000, 1, 3).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text")))
+    copies = rows.where("doc_id % 7 < 3").select("_row", (F.col("doc_id") % 7).alias("_copies"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    try:
+        found = with_copies(rows, copies)
+        assert found.columns == ["doc_id", "text", "_row", "_copies"]
+        assert {(r["doc_id"], r["_copies"]) for r in found.collect()} == {(i, i % 7) for i in range(30000) if i % 7 in (1, 2)}
+        assert "SortMergeJoin" in plan(rows.join(written(copies), "_row"))
+        assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no scheme", "http://A.Example.org/es/1?x", "https://example.org?q", "http://b.com/de/"]
     urls += [f"http://shop.com/{'de' if i % 2 else 'en'}/{i}" for i in range(100)]
