@@ -123,11 +123,12 @@ def running_figures(rows: DataFrame, sums: dict[str, Column], keys: dict[str, Co
     def write_keys(batch: DataFrame, batch_id: int) -> None:
         root, version = os.path.join(state_dir, "keys"), f"batch-{batch_id:012d}"
         if snapshots.current_version(root) != version:
-            counts = batch.groupBy("kind").agg(F.count(F.lit(1)).alias("keys"))
+            counts = batch.select("kind", F.lit(1).cast("long").alias("keys"))
             before = snapshots.read_current(batch.sparkSession, root)
             if before is not None:
-                counts = before.unionByName(counts).groupBy("kind").agg(F.sum("keys").alias("keys"))
-            snapshots.publish(counts, root, version)
+                counts = before.unionByName(counts)
+            # One row a kind: a single task adds them up and writes them.
+            snapshots.publish(counts.groupBy("kind").agg(F.sum("keys").alias("keys")).coalesce(1), root, version)
         publish_figures(batch.sparkSession, f"keys-{batch_id:012d}")
 
     _run(new_keys.writeStream.foreachBatch(write_keys), os.path.join(state_dir, "checkpoints", "keys"), until_done)

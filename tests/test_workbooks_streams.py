@@ -220,3 +220,14 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, job, checkpoint
     (together, few), (apart, many) = results
     assert few < 3 <= many
     assert together == apart
+
+
+def test_key_counts_are_written_by_one_task(spark, tmp_path):
+    keys = {k: F.col(k) for k in ("a", "b", "c", "d")}
+    for i in range(2):
+        _land(tmp_path / "rows.parquet", f"{i}.parquet", pa.table({k: [f"{k}{i}", f"{k}{i + 1}", None] for k in keys}))
+    rows = exports.file_stream(spark, str(tmp_path), "rows", max_files_per_trigger=1)
+    exports.running_figures(rows, {"rows": F.count(F.lit(1))}, keys, str(tmp_path / "state"))
+    assert exports.read_figures(spark, str(tmp_path / "state"), ["rows"], list(keys)).collect() == [(6, 3, 3, 3, 3)]
+    versions = list((tmp_path / "state" / "keys").glob("batch-*"))
+    assert len(versions) >= 2 and all(len(list(v.glob("*.parquet"))) == 1 for v in versions)
